@@ -156,38 +156,45 @@ def _agg_exprs(needs: Needs, res: Resolved) -> list[Column]:
 
 def build_case_frame(tracker: Tracker, program_uid: str, rules: Sequence[Rule],
                      run_ts: Column, scope: DataFrame | None = None,
-                     extra_codes: Sequence[str] = ()) -> tuple[DataFrame, CaseState, Resolved,
-                                                              dict[str, DataFrame]]:
+                     extra_codes: Sequence[str] = (), scope_early: bool = True
+                     ) -> tuple[DataFrame, CaseState, Resolved, dict[str, DataFrame]]:
     """Build the case rows and the initial :class:`CaseState` for ``rules``.
 
     ``scope`` (a DataFrame with ``programinstanceid``) limits the run to some
-    enrollments; events are filtered to it before anything is aggregated.
-    Returns the frame, the state, the resolved ids and the numbering
+    enrollments.  With ``scope_early`` (for small scopes, such as the
+    enrollments changed since the last run) events are filtered to it before
+    anything is aggregated; otherwise the per-enrollment rows are filtered
+    after the aggregate, which avoids shuffling every event for a scope that
+    holds nearly all enrollments.  Returns the frame, the state, the resolved ids and the numbering
     DataFrames of the program's numbering rules (by stage uid).
     """
     needs = rules_needs(rules)
     numbering = [r for r in rules if isinstance(r, NumberEvents)]
     return build_frame(tracker, program_uid, needs, run_ts, scope,
                        list(extra_codes) + [r.target_code for r in numbering],
-                       [r.stage for r in numbering])
+                       [r.stage for r in numbering], scope_early)
 
 
 def build_frame(tracker: Tracker, program_uid: str, needs: Needs, run_ts: Column,
                 scope: DataFrame | None = None, extra_codes: Sequence[str] = (),
-                numbered_stages: Sequence[str] = ()) -> tuple[DataFrame, CaseState, Resolved,
-                                                               dict[str, DataFrame]]:
+                numbered_stages: Sequence[str] = (), scope_early: bool = True
+                ) -> tuple[DataFrame, CaseState, Resolved, dict[str, DataFrame]]:
     """Case rows for explicitly declared needs (see :func:`build_case_frame`)."""
     res = resolve(tracker, program_uid, needs, list(extra_codes))
+    early = scope if scope_early else None
+    groups = program_enrollments(tracker, res.program_id)
+    if scope is not None and not scope_early:
+        groups = groups.join(scope.select(PI).distinct(), PI, "left_semi")
     stage_list = sorted({res.stage_ids[s] for s in needs.stages})
     element_list = sorted({res.element_ids[c] for c in needs.codes
                            if res.element_ids.get(c) is not None})
-    rows = long_rows(tracker, stage_list, element_list, scope)
+    rows = long_rows(tracker, stage_list, element_list, early)
     agg = rows.groupBy(PI).agg(*_agg_exprs(needs, res))
-    frame = agg.join(program_enrollments(tracker, res.program_id), PI, "inner")
+    frame = agg.join(groups, PI, "left_semi")
 
     ranks: dict[str, DataFrame] = {}
     for stage in numbered_stages:
-        ranked = numbered_events(tracker, res, stage, scope)
+        ranked = numbered_events(tracker, res, stage, early, groups)
         ranks[stage] = ranked
         top = ranked.groupBy(PI).agg(F.max("rank").alias(Agg("max_rank", (stage,)).name))
         frame = frame.join(top, PI, "left")
@@ -219,11 +226,18 @@ def build_frame(tracker: Tracker, program_uid: str, needs: Needs, run_ts: Column
 
 
 def numbered_events(tracker: Tracker, res: Resolved, stage_uid: str,
-                    scope: DataFrame | None = None) -> DataFrame:
-    """Visit numbers of the live events of one stage, program enrollments only."""
+                    scope: DataFrame | None = None,
+                    groups: DataFrame | None = None) -> DataFrame:
+    """Visit numbers of the live events of one stage, program enrollments only.
+
+    ``scope`` filters the events first; ``groups`` (default: the program's
+    enrollments) filters the small per-day table.
+    """
     sid = res.stage_ids[stage_uid]
     events = tracker.events([sid], live=True).select(
         PI, PSI, "executiondate", "created", "lastupdated")
     if scope is not None:
         events = events.join(scope.select(PI).distinct(), PI, "left_semi")
-    return number_events(events, groups=program_enrollments(tracker, res.program_id))
+    if groups is None:
+        groups = program_enrollments(tracker, res.program_id)
+    return number_events(events, groups=groups)

@@ -40,16 +40,18 @@ def empty_change_set(spark) -> DataFrame:
 
 
 def evaluate(tracker: Tracker, program: Program, run_ts: Column | str | None = None,
-             scope: DataFrame | None = None) -> DataFrame:
+             scope: DataFrame | None = None, scope_early: bool = True) -> DataFrame:
     """The change set of ``program`` over the tracker (optionally a scope).
 
     One row per target cell: ``op`` is ``'upsert'`` or ``'delete'``; cells a
-    rule leaves alone have no row.
+    rule leaves alone have no row.  ``scope`` limits the enrollments (see
+    :func:`carepath.plans.case_frame.build_case_frame` for ``scope_early``).
     """
     if not isinstance(run_ts, Column):
         run_ts = ts_literal(run_ts)
     frame, state, res, ranks = build_case_frame(tracker, program.program_uid,
-                                                program.rules, run_ts, scope)
+                                                program.rules, run_ts, scope,
+                                                scope_early=scope_early)
     entry_cols: list[str] = []
     df = frame
     for step, rule in enumerate(program.rules, start=1):

@@ -1,0 +1,156 @@
+"""Versioned tracker tables written by the batch and streaming jobs.
+
+Jobs never modify their input extract.  A :class:`TableStore` keeps new
+versions of the tables under its own folder:
+
+    <root>/tables/<table>/v<n>-<token>/   parquet files of one version
+    <root>/_commits/<n>.json             which version of each table is current
+
+A job writes every changed table to a fresh version folder first and then
+publishes one commit file; the commit file is written to a temporary name and
+renamed, so readers see either the previous commit or the new one.  A crash
+before the rename leaves the previous tables current.  Tables a commit does
+not name are read from the previous commit, and initially from the seed
+extract.
+"""
+
+from __future__ import annotations
+
+import json
+import os
+import uuid
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+
+from carepath.session import is_local_path, local_fs_path
+from carepath.sources.schemas import TABLES
+from carepath.sources.tracker import Tracker, table_path
+
+
+class _FS:
+    """Tiny file helper: the local disk, or any Hadoop file system."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.local = is_local_path(root)
+
+    def _hadoop(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def list_names(self, folder: str) -> list[str]:
+        if self.local:
+            folder = local_fs_path(folder)
+            return sorted(os.listdir(folder)) if os.path.isdir(folder) else []
+        p, fs = self._hadoop(folder)
+        if not fs.exists(p):
+            return []
+        return sorted(s.getPath().getName() for s in fs.listStatus(p))
+
+    def read_text(self, path: str) -> str:
+        if self.local:
+            with open(local_fs_path(path), encoding="utf-8") as fh:
+                return fh.read()
+        p, fs = self._hadoop(path)
+        stream = fs.open(p)
+        try:
+            jvm = self.spark.sparkContext._jvm
+            return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def write_atomic(self, path: str, text: str) -> None:
+        """Write ``text`` to a temporary name in the same folder, then rename."""
+        folder, name = path.rsplit("/", 1)
+        tmp = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
+        if self.local:
+            os.makedirs(local_fs_path(folder), exist_ok=True)
+            with open(local_fs_path(tmp), "w", encoding="utf-8") as fh:
+                fh.write(text)
+            if os.path.exists(local_fs_path(path)):
+                raise FileExistsError(f"commit {path} already exists")
+            os.rename(local_fs_path(tmp), local_fs_path(path))
+            return
+        p_tmp, fs = self._hadoop(tmp)
+        out = fs.create(p_tmp, False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+        p_final, _ = self._hadoop(path)
+        if not fs.rename(p_tmp, p_final):
+            raise FileExistsError(f"commit {path} could not be published")
+
+
+class TableStore:
+    """Tracker tables with versions, seeded from an extract folder."""
+
+    def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.seed = seed.rstrip("/") if seed else None
+        self.fs = _FS(spark, self.root)
+
+    # ------------------------------------------------------------- reading
+    def commits(self) -> list[int]:
+        names = self.fs.list_names(f"{self.root}/_commits")
+        return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
+
+    def latest(self) -> dict:
+        commits = self.commits()
+        if not commits:
+            return {"version": 0, "tables": {}, "runs": []}
+        return json.loads(self.fs.read_text(self._commit_path(commits[-1])))
+
+    def paths(self) -> dict[str, str]:
+        current = self.latest()["tables"]
+        out = {}
+        for t in TABLES:
+            if t in current:
+                out[t] = current[t]
+            elif self.seed:
+                out[t] = table_path(self.seed, t)
+            else:
+                raise FileNotFoundError(f"table {t} has no version and no seed")
+        return out
+
+    def tracker(self) -> Tracker:
+        return Tracker.from_paths(self.spark, self.paths())
+
+    def applied_batches(self) -> set[str]:
+        """Batch tokens already published (for replay-safe streaming)."""
+        out: set[str] = set()
+        for v in self.commits():
+            info = json.loads(self.fs.read_text(self._commit_path(v)))
+            if info.get("batch"):
+                out.add(info["batch"])
+        return out
+
+    # ------------------------------------------------------------- writing
+    def write_version(self, table: str, df: DataFrame) -> str:
+        """Write one table version to a fresh folder and return its path."""
+        path = f"{self.root}/tables/{table}/v{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
+    def write_side(self, name: str, df: DataFrame) -> str:
+        """Write a job output that is not a tracker table (reports, change sets)."""
+        path = f"{self.root}/outputs/{name}-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
+    def commit(self, tables: Mapping[str, str], info: Mapping | None = None) -> int:
+        """Publish table versions (paths from :meth:`write_version`) together."""
+        previous = self.latest()
+        version = previous["version"] + 1
+        merged = dict(previous["tables"])
+        merged.update(tables)
+        record = {"version": version, "tables": merged}
+        record.update(info or {})
+        self.fs.write_atomic(self._commit_path(version), json.dumps(record, sort_keys=True))
+        return version
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self.root}/_commits/{version:010d}.json"
