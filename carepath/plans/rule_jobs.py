@@ -25,6 +25,12 @@ def program_of(ctx: JobContext) -> Program:
     return MH.mental_health_program(ctx.ids)
 
 
+def mental_health_program(spark: SparkSession, root: str) -> DataFrame:
+    """Change set of the whole individual program over every enrollment, unwritten."""
+    ctx = open_context(spark, root)
+    return evaluate(ctx.tracker, program_of(ctx), ctx.run_ts)
+
+
 def _rules(spark: SparkSession, root: str, *steps: int) -> DataFrame:
     ctx = open_context(spark, root)
     return evaluate(ctx.tracker, program_of(ctx).subset(*steps), ctx.run_ts)

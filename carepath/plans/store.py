@@ -119,14 +119,13 @@ class TableStore:
     def tracker(self) -> Tracker:
         return Tracker.from_paths(self.spark, self.paths())
 
+    def commit_records(self) -> list[dict]:
+        """Every published commit record, oldest first."""
+        return [json.loads(self.fs.read_text(self._commit_path(v))) for v in self.commits()]
+
     def applied_batches(self) -> set[str]:
         """Batch tokens already published (for replay-safe streaming)."""
-        out: set[str] = set()
-        for v in self.commits():
-            info = json.loads(self.fs.read_text(self._commit_path(v)))
-            if info.get("batch"):
-                out.add(info["batch"])
-        return out
+        return {r["batch"] for r in self.commit_records() if r.get("batch")}
 
     # ------------------------------------------------------------- writing
     def write_version(self, table: str, df: DataFrame) -> str:
