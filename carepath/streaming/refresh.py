@@ -31,20 +31,33 @@ from carepath.plans.context import JobContext, open_context
 from carepath.plans.program import Program, evaluate
 from carepath.plans.runs import apply_change_set
 from carepath.plans.store import TableStore
-from carepath.session import fresh_output_dir
+from carepath.session import fresh_output_dir, path_is_file
 from carepath.sources.schemas import PROGRAMSTAGEINSTANCE
 from carepath.sources.tracker import PI, PSI, table_path
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def stream_path(spark: SparkSession, source: str) -> str:
+    """A path the file stream source accepts for ``source``.
+
+    A folder is used as it is: every parquet file that lands in it is a new
+    batch of rows.  A single extract file is streamed through a glob that
+    matches only that file, since the source expects a folder or a glob.
+    """
+    if path_is_file(spark, source):
+        folder, name = source.rstrip("/").rsplit("/", 1)
+        return f"{folder}/{name[:-1]}[{name[-1]}]"
+    return source
+
+
 def event_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None
                  ) -> DataFrame:
     """The event table as a stream of rows, with its declared schema."""
     reader = spark.readStream.schema(PROGRAMSTAGEINSTANCE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source)
+    return reader.parquet(stream_path(spark, source))
 
 
 def _use_scalable_state(spark: SparkSession) -> None:
