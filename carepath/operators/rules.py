@@ -137,6 +137,7 @@ class CaseState:
                  aggs: dict[Agg, Column], element_ids: dict[str, int | None],
                  stage_ids: dict[str, int | None], run_ts: Column):
         self.events = dict(events)
+        self.raises: dict[Pick, list[Column]] = {p: [] for p in events}
         self.cells = dict(cells)
         self.aggs = dict(aggs)
         self.element_ids = element_ids
@@ -145,8 +146,13 @@ class CaseState:
 
     # -- reads
     def event(self, pick: Pick) -> Column:
+        """The picked event as read (its id and date never change in a run)."""
         return self.events[pick]
 
+    def event_stamp(self, pick: Pick) -> Column:
+        """The picked event's ``lastupdated`` after the writes so far."""
+        return newest(self.events[pick].getField("lastupdated"), *self.raises[pick])
+
     def cell(self, pick: Pick, code: str) -> Column:
         return self.cells[(pick, code)]
 
@@ -168,11 +174,10 @@ class CaseState:
         for pick in list(self.events):
             if pick.stage != target.stage:
                 continue
-            ev = self.events[pick]
-            same = ev.getField("id") == target_id
-            raised = newest(ev.getField("lastupdated"), stamp)
-            self.events[pick] = F.when(
-                upsert & same, ev.withField("lastupdated", raised)).otherwise(ev)
+            same = self.events[pick].getField("id") == target_id
+            # Kept as a list of terms so every read is one greatest() over
+            # them, instead of a struct rebuilt (and nested) per write.
+            self.raises[pick].append(F.when(upsert & same, stamp))
         for (pick, c) in list(self.cells):
             if pick.stage != target.stage or c != code:
                 continue
@@ -294,7 +299,7 @@ class DaysBetween(Rule):
     def apply(self, state: CaseState) -> list[Column]:
         s, e = state.event(self.start), state.event(self.end)
         days = calendar_days(e.getField("executiondate"), s.getField("executiondate"))
-        stamp = newest(s.getField("lastupdated"), e.getField("lastupdated"))
+        stamp = newest(state.event_stamp(self.start), state.event_stamp(self.end))
         upsert = s.isNotNull() & e.isNotNull() & state.event(self.target).isNotNull() \
             & days.isNotNull()
         return [self._write(state, self.target, self.target_code, upsert,

@@ -1,9 +1,10 @@
 """Rule programs and their evaluation into one change set.
 
 A :class:`Program` is configuration: the program uid and an ordered list of
-rules.  Running it builds the case rows once, applies the rules in order as
-layered projections (a later rule reads the cells and stamps an earlier one
-wrote), and explodes the per-case change entries into the change set.
+rules.  Running it builds the case rows once, applies the rules in order to
+the case state (a later rule reads the cells and stamps an earlier one wrote,
+as Column expressions), and explodes the per-case change entries into the
+change set in a single projection.
 Numbering rules contribute one change row per numbered event.
 """
 
@@ -52,34 +53,14 @@ def evaluate(tracker: Tracker, program: Program, run_ts: Column | str | None = N
     frame, state, res, ranks = build_case_frame(tracker, program.program_uid,
                                                 program.rules, run_ts, scope,
                                                 scope_early=scope_early)
-    entry_cols: list[str] = []
-    df = frame
-    for step, rule in enumerate(program.rules, start=1):
-        before_events = dict(state.events)
-        before_cells = dict(state.cells)
-        before_aggs = dict(state.aggs)
-        entries = rule.apply(state)
-        new_cols: dict[str, Column] = {}
-        for i, entry in enumerate(entries):
-            name = f"_chg{step}_{i}"
-            new_cols[name] = entry
-            entry_cols.append(name)
-        counter = 0
-        for store, before in ((state.events, before_events), (state.cells, before_cells),
-                              (state.aggs, before_aggs)):
-            for key, expr in list(store.items()):
-                if expr is not before[key]:
-                    name = f"_s{step}_{counter}"
-                    counter += 1
-                    new_cols[name] = expr
-                    store[key] = F.col(name)
-        if new_cols:
-            df = df.withColumns(new_cols)
+    entries: list[Column] = []
+    for rule in program.rules:
+        entries.extend(rule.apply(state))
 
     parts: list[DataFrame] = []
-    if entry_cols:
-        entries = F.filter(F.array(*[F.col(c) for c in entry_cols]), lambda x: x.isNotNull())
-        parts.append(df.select(F.explode(entries).alias("c")).select(
+    if entries:
+        kept = F.filter(F.array(*entries), lambda x: x.isNotNull())
+        parts.append(frame.select(F.explode(kept).alias("c")).select(
             *[F.col(f"c.{n}").alias(n) for n in CHANGE_COLUMNS]))
     for rule in program.rules:
         if isinstance(rule, NumberEvents):

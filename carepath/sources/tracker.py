@@ -129,13 +129,14 @@ class Tracker:
                where: Column | None = None) -> DataFrame:
         """Distinct value cells, optionally of some elements.
 
-        Copies are collapsed on (event, element) after hashing on the event,
-        so a later join to events on ``programstageinstanceid`` is
-        co-partitioned.
+        Rows equal in (event, element) are exact copies, so copies are
+        collapsed with a hash ``distinct`` after hashing on the event: one
+        shuffle, no sort, and a later join to events on
+        ``programstageinstanceid`` is co-partitioned.
         """
         df = self.trackedentitydatavalue
         if element_ids is not None:
             df = df.filter(F.col(DE).isin(list(element_ids)))
         if where is not None:
             df = df.filter(where)
-        return df.repartition(PSI).dropDuplicates([PSI, DE])
+        return df.repartition(PSI).distinct()
