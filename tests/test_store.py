@@ -1,0 +1,21 @@
+"""Table versions become current only when their commit is published."""
+
+from __future__ import annotations
+
+from support import extract
+
+from carepath.plans.store import TableStore
+
+
+def test_unpublished_versions_are_not_read(spark, tmp_path):
+    root = extract("sf0.001")
+    store = TableStore(spark, str(tmp_path / "store"), seed=root)
+    before = store.paths()
+    path = store.write_version("rule_runs", store.tracker().rule_runs.limit(1))
+    # A job that stops here leaves the previous tables current.
+    assert store.paths() == before
+    store.commit({"rule_runs": path}, {"job": "test", "batch": "b1"})
+    assert store.paths()["rule_runs"] == path
+    assert store.tracker().rule_runs.count() == 1
+    assert store.applied_batches() == {"b1"}
+    assert store.commits() == [1]
