@@ -53,8 +53,9 @@ PROGRAM_TARGET_CODES = [
 
 # ------------------------------------------------------------------ helpers
 def cells_of(ctx: JobContext, code: str) -> DataFrame:
-    """Distinct cells of one element."""
-    return ctx.tracker.values([ctx.element(code)])
+    """Distinct cells of one element (none when the code is not defined)."""
+    de = ctx.elements([code])[code]
+    return ctx.tracker.values([de] if de is not None else [])
 
 
 def live(ctx: JobContext, stage_id: int) -> DataFrame:

@@ -131,8 +131,9 @@ def child_score_for(ctx: JobContext, scope: DataFrame | None = None) -> DataFram
         enrollments = enrollments.join(scope.select(PI), PI, "left_semi")
     events = t.events([ctx.consultation]).select(PSI, PI).join(enrollments, PI, "left_semi")
     items = [i for i in ctx.elements(CHILD_ITEMS_SUMMED).values() if i is not None]
+    known = ctx.elements([MH.AGE, CHILD_ITEM_NINE])
     return child_score_changes(
-        events, t.values(), ctx.element(MH.AGE), items, ctx.element(CHILD_ITEM_NINE),
+        events, t.values(), known[MH.AGE], items, known[CHILD_ITEM_NINE],
         ctx.element(MH.OUTCOME_SCORE), ctx.run_ts)
 
 
