@@ -84,6 +84,7 @@ JOBS: dict[str, Job] = {
     "legacy_copy_value": rule_jobs.legacy_copy_value,
     "legacy_copy_count": rule_jobs.legacy_copy_count,
     "legacy_days_between": rule_jobs.legacy_days_between,
+    "legacy_program": runs.legacy_program,
     # writing runs
     "upsert_values": runs.upsert_values,
     "legacy_upsert": runs.legacy_upsert,

@@ -178,3 +178,26 @@ def legacy_days_between(spark: SparkSession, root: str) -> DataFrame:
         .join(enrollments, PI, "left_semi")
     return LG.days_to_every_target(fv, cl, ctx.element(MH.LENGTH_OF_INTERVENTION), ctx.run_ts)
 
+
+
+def legacy_program_changes(ctx: JobContext) -> DataFrame:
+    """Change set of the archived program: diagnosis copy, two counts, length.
+
+    It fails, like the archived length rule, when a closed case has several
+    first visits or closures.
+    """
+    t = ctx.tracker
+    enrollments = program_enrollments(t, ctx.program_id)
+    fv = t.events([ctx.first_visit]).select(PSI, PI, "executiondate") \
+        .join(enrollments, PI, "left_semi")
+    cl = t.events([ctx.closure]).select(PSI, PI, "executiondate") \
+        .join(enrollments, PI, "left_semi")
+    counted = t.events([ctx.consultation, ctx.first_visit]).select(PI, "programstageid") \
+        .join(enrollments, PI, "left_semi")
+    dx = ctx.element(MH.DIAGNOSIS)
+    counts = {ctx.element(MH.FOLLOWUPS): [ctx.consultation],
+              ctx.element(MH.CONSULTATIONS): [ctx.consultation, ctx.first_visit]}
+    return (LG.copy_to_every_target(t.values([dx]), fv, cl, dx)
+            .unionByName(LG.count_to_every_target(counted, cl, counts, ctx.run_ts))
+            .unionByName(LG.days_to_every_target(fv, cl, ctx.element(MH.LENGTH_OF_INTERVENTION),
+                                                 ctx.run_ts)))

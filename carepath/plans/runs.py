@@ -33,7 +33,7 @@ from carepath.plans import mental_health as MH
 from carepath.plans.context import JobContext, open_context
 from carepath.plans.program import Program, evaluate
 from carepath.plans.reports import changed_since, mark_value
-from carepath.plans.rule_jobs import child_score_for
+from carepath.plans.rule_jobs import child_score_for, legacy_program_changes
 from carepath.plans.store import TableStore
 from carepath.session import fresh_output_dir
 from carepath.sources.schemas import CHANGE_SET, RULE_RUNS, RULE_SETTINGS
@@ -230,3 +230,18 @@ def change_audit(spark: SparkSession, root: str) -> DataFrame:
     merged = merge_values(ctx.tracker.values(), changes)
     return audit_of(merged.applied, ctx.tracker.dataelement)
 
+
+
+def legacy_program(spark: SparkSession, root: str) -> DataFrame:
+    """Archived full refresh: four rules, merged values-only with stamps kept.
+
+    Returns the change set.  Fails on extracts where a closed case has several
+    first visits or closures, as the archived length rule did.
+    """
+    store, ctx = _job_store(spark, root, "legacy_program")
+    changes = _read_back(store, "changes", legacy_program_changes(ctx))
+    merged = merge_values(ctx.tracker.values(), changes, keep_stamps=True)
+    path = store.write_version("trackedentitydatavalue", merged.values)
+    store.commit({"trackedentitydatavalue": path}, {"job": "legacy_program",
+                                                    "run_ts": ctx.run_ts_text})
+    return changes

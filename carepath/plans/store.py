@@ -3,7 +3,7 @@
 Jobs never modify their input extract.  A :class:`TableStore` keeps new
 versions of the tables under its own folder:
 
-    <root>/tables/<table>/v<n>-<token>/   parquet files of one version
+    <root>/tables/<table>/v<token>/       parquet files of one version
     <root>/_commits/<n>.json             which version of each table is current
 
 A job writes every changed table to a fresh version folder first and then
