@@ -55,14 +55,27 @@ def _read_back(store: TableStore, name: str, df: DataFrame) -> DataFrame:
     return store.spark.read.parquet(store.write_side(name, df))
 
 
-def apply_change_set(store: TableStore, tracker: Tracker, changes: DataFrame) -> dict[str, str]:
-    """Write the merged value table and the touched event table; return their paths."""
-    events = tracker.events()
-    merged = merge_values(tracker.values(), changes)
+def apply_change_set(store: TableStore, tracker: Tracker, changes: DataFrame) -> dict:
+    """Write the merged value table and the touched event table.
+
+    When the store already keeps both tables in buckets, only the buckets the
+    change set names are read, merged and rewritten; otherwise (the first run
+    over an extract) both tables are written whole, in buckets.  ``tracker``
+    must be the store's current tables.
+    """
+    replace = None
+    if store.is_bucketed("trackedentitydatavalue") and store.is_bucketed("programstageinstance"):
+        replace = store.touched_buckets(changes)
+        part = store.tracker({"trackedentitydatavalue": replace, "programstageinstance": replace})
+        values, events = part.values(), part.events()
+    else:
+        values, events = tracker.values(), tracker.events()
+    merged = merge_values(values, changes)
     touched = apply_touches(events, event_touches(events, changes))
     return {
-        "trackedentitydatavalue": store.write_version("trackedentitydatavalue", merged.values),
-        "programstageinstance": store.write_version("programstageinstance", touched),
+        "trackedentitydatavalue": store.write_version("trackedentitydatavalue", merged.values,
+                                                     replace),
+        "programstageinstance": store.write_version("programstageinstance", touched, replace),
     }
 
 

@@ -12,6 +12,12 @@ renamed, so readers see either the previous commit or the new one.  A crash
 before the rename leaves the previous tables current.  Tables a commit does
 not name are read from the previous commit, and initially from the seed
 extract.
+
+The value and event tables are kept in buckets of the event id
+(``xxhash64(programstageinstanceid) mod buckets``), one folder per bucket.
+A merge rewrites only the buckets its change set touches; the commit file
+names the new folders of those buckets and carries the others over from the
+previous commit, so an incremental run does not rewrite the whole table.
 """
 
 from __future__ import annotations
@@ -21,11 +27,21 @@ import os
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carepath.session import is_local_path, local_fs_path
 from carepath.sources.schemas import TABLES
-from carepath.sources.tracker import Tracker, table_path
+from carepath.sources.tracker import PSI, Tracker, table_path
+
+# Tables kept in buckets, and the column they are bucketed on.
+BUCKET_KEYS = {"trackedentitydatavalue": PSI, "programstageinstance": PSI}
+BUCKETS_CONF = "carepath.store.buckets"
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(column: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets))
 
 
 class _FS:
@@ -87,11 +103,13 @@ class _FS:
 class TableStore:
     """Tracker tables with versions, seeded from an extract folder."""
 
-    def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, seed: str | None = None,
+                 buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = seed.rstrip("/") if seed else None
         self.fs = _FS(spark, self.root)
+        self.buckets = buckets or int(spark.conf.get(BUCKETS_CONF, None) or DEFAULT_BUCKETS)
 
     # ------------------------------------------------------------- reading
     def commits(self) -> list[int]:
@@ -104,20 +122,39 @@ class TableStore:
             return {"version": 0, "tables": {}, "runs": []}
         return json.loads(self.fs.read_text(self._commit_path(commits[-1])))
 
-    def paths(self) -> dict[str, str]:
+    def paths(self, buckets: dict[str, list[int]] | None = None) -> dict[str, str | list[str]]:
+        """Current path (or bucket folders) of every table.
+
+        ``buckets`` limits bucketed tables to some buckets.
+        """
         current = self.latest()["tables"]
-        out = {}
+        out: dict[str, str | list[str]] = {}
         for t in TABLES:
-            if t in current:
-                out[t] = current[t]
+            entry = current.get(t)
+            if isinstance(entry, dict):
+                chosen = (buckets or {}).get(t)
+                folders = entry["buckets"]
+                keys = sorted(folders, key=int) if chosen is None else \
+                    [str(b) for b in chosen if str(b) in folders]
+                out[t] = [folders[k] for k in keys]
+            elif entry:
+                out[t] = entry
             elif self.seed:
                 out[t] = table_path(self.seed, t)
             else:
                 raise FileNotFoundError(f"table {t} has no version and no seed")
         return out
 
-    def tracker(self) -> Tracker:
-        return Tracker.from_paths(self.spark, self.paths())
+    def is_bucketed(self, table: str) -> bool:
+        return isinstance(self.latest()["tables"].get(table), dict)
+
+    def tracker(self, buckets: dict[str, list[int]] | None = None) -> Tracker:
+        return Tracker.from_paths(self.spark, self.paths(buckets))
+
+    def touched_buckets(self, changes: DataFrame) -> list[int]:
+        """Buckets named by a change set (at most ``buckets`` values)."""
+        rows = changes.select(bucket_of(PSI, self.buckets).alias("b")).distinct().collect()
+        return sorted(int(r["b"]) for r in rows)
 
     def commit_records(self) -> list[dict]:
         """Every published commit record, oldest first."""
@@ -128,11 +165,28 @@ class TableStore:
         return {r["batch"] for r in self.commit_records() if r.get("batch")}
 
     # ------------------------------------------------------------- writing
-    def write_version(self, table: str, df: DataFrame) -> str:
-        """Write one table version to a fresh folder and return its path."""
+    def write_version(self, table: str, df: DataFrame,
+                      replace: list[int] | None = None) -> str | dict:
+        """Write one table version to a fresh folder.
+
+        Returns the path, or for a bucketed table the bucket folders; with
+        ``replace`` the rows are those of the listed buckets only, and the
+        commit keeps every other bucket from the previous version.
+        """
         path = f"{self.root}/tables/{table}/v{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
-        return path
+        key = BUCKET_KEYS.get(table)
+        if key is None:
+            df.write.mode("errorifexists").parquet(path)
+            return path
+        df.withColumn("_bucket", bucket_of(key, self.buckets)) \
+            .repartition("_bucket").write.mode("errorifexists") \
+            .partitionBy("_bucket").parquet(path)
+        folders = {n.split("=", 1)[1]: f"{path}/{n}"
+                   for n in self.fs.list_names(path) if n.startswith("_bucket=")}
+        entry: dict = {"buckets": folders}
+        if replace is not None:
+            entry["replace"] = [int(b) for b in replace]
+        return entry
 
     def write_side(self, name: str, df: DataFrame) -> str:
         """Write a job output that is not a tracker table (reports, change sets)."""
@@ -140,12 +194,24 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def commit(self, tables: Mapping[str, str], info: Mapping | None = None) -> int:
-        """Publish table versions (paths from :meth:`write_version`) together."""
+    def commit(self, tables: Mapping[str, str | dict], info: Mapping | None = None) -> int:
+        """Publish table versions (from :meth:`write_version`) together."""
         previous = self.latest()
         version = previous["version"] + 1
         merged = dict(previous["tables"])
-        merged.update(tables)
+        for table, entry in tables.items():
+            if isinstance(entry, dict) and "replace" in entry:
+                before = merged.get(table)
+                if not isinstance(before, dict):
+                    raise ValueError(f"{table}: a partial rewrite needs a bucketed version")
+                replaced = {str(b) for b in entry["replace"]}
+                folders = {k: v for k, v in before["buckets"].items() if k not in replaced}
+                folders.update(entry["buckets"])
+                merged[table] = {"buckets": folders}
+            elif isinstance(entry, dict):
+                merged[table] = {"buckets": dict(entry["buckets"])}
+            else:
+                merged[table] = entry
         record = {"version": version, "tables": merged}
         record.update(info or {})
         self.fs.write_atomic(self._commit_path(version), json.dumps(record, sort_keys=True))

@@ -48,12 +48,19 @@ def check_schema(found: StructType, declared: StructType, table: str) -> None:
         raise SchemaMismatch(f"{table}: column types differ (name, found, declared): {bad}")
 
 
-def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read one extract with its declared schema after checking the footer."""
+def read_table(spark: SparkSession, path: str | list[str], table: str) -> DataFrame:
+    """Read one table with its declared schema after checking the footer.
+
+    ``path`` may be a list of folders (the buckets of one table version); an
+    empty list is an empty table.
+    """
     declared = TABLES[table]
-    found = spark.read.parquet(path).schema
+    paths = [path] if isinstance(path, str) else list(path)
+    if not paths:
+        return spark.createDataFrame([], declared)
+    found = spark.read.parquet(paths[0]).schema
     check_schema(found, declared, table)
-    return spark.read.schema(declared).parquet(path).select(*declared.fieldNames())
+    return spark.read.schema(declared).parquet(*paths).select(*declared.fieldNames())
 
 
 def table_path(root: str, table: str) -> str:

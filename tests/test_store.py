@@ -19,3 +19,33 @@ def test_unpublished_versions_are_not_read(spark, tmp_path):
     assert store.tracker().rule_runs.count() == 1
     assert store.applied_batches() == {"b1"}
     assert store.commits() == [1]
+
+
+def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from carepath.plans.runs import apply_change_set
+
+    root = extract("sf0.001")
+    store = TableStore(spark, str(tmp_path / "store"), seed=root, buckets=16)
+    first = store.tracker()
+    store.commit({"trackedentitydatavalue": store.write_version(
+                      "trackedentitydatavalue", first.values()),
+                  "programstageinstance": store.write_version(
+                      "programstageinstance", first.events())})
+    before = store.latest()["tables"]["trackedentitydatavalue"]["buckets"]
+    cell = store.tracker().values().orderBy("programstageinstanceid", "dataelementid").limit(1)
+    changes = cell.select("programstageinstanceid", "dataelementid", F.lit("upsert").alias("op"),
+                          F.lit("42").alias("value"), "storedby", "created", "lastupdated")
+    touched = store.touched_buckets(changes)
+    assert len(touched) == 1
+    store.commit(apply_change_set(store, store.tracker(), changes))
+    after = store.latest()["tables"]["trackedentitydatavalue"]["buckets"]
+    assert set(after) == set(before)
+    changed = {k for k in after if after[k] != before[k]}
+    assert changed == {str(touched[0])}
+    key = cell.first()
+    got = store.tracker().values().filter(
+        (F.col("programstageinstanceid") == key[0]) & (F.col("dataelementid") == key[1]))
+    assert [r.value for r in got.collect()] == ["42"]
+    assert store.tracker().values().count() == first.values().count()
