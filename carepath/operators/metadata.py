@@ -9,6 +9,7 @@ collecting it to the driver is safe.  Resolved ids then become literal
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -26,21 +27,30 @@ class UnknownName(KeyError):
     """A name that a rule needs is not in the metadata."""
 
 
+# Names already resolved against a loaded metadata table (the table object is
+# the key, so a reload resolves again).
+_RESOLVED: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
 def _resolve(df: DataFrame, name_col: str, id_col: str, names: Iterable[str],
              what: str) -> dict[str, int | None]:
     wanted = sorted({n for n in names if n is not None})
     if not wanted:
         return {}
-    rows = (df.filter(F.col(name_col).isin(wanted))
-            .groupBy(name_col)
-            .agg(F.countDistinct(id_col).alias("n"), F.min(id_col).alias("id"))
-            .collect())
-    found: dict[str, int | None] = {n: None for n in wanted}
-    for row in rows:
-        if row["n"] > 1:
-            raise AmbiguousName(f"{what} {row[name_col]!r} names {row['n']} rows")
-        found[row[name_col]] = row["id"]
-    return found
+    known = _RESOLVED.setdefault(df, {})
+    missing = [n for n in wanted if n not in known]
+    if missing:
+        rows = (df.filter(F.col(name_col).isin(missing))
+                .groupBy(name_col)
+                .agg(F.countDistinct(id_col).alias("n"), F.min(id_col).alias("id"))
+                .collect())
+        found: dict[str, int | None] = {n: None for n in missing}
+        for row in rows:
+            if row["n"] > 1:
+                raise AmbiguousName(f"{what} {row[name_col]!r} names {row['n']} rows")
+            found[row[name_col]] = row["id"]
+        known.update(found)
+    return {n: known[n] for n in wanted}
 
 
 def element_ids(tracker: Tracker, codes: Iterable[str]) -> dict[str, int | None]:

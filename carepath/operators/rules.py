@@ -14,7 +14,8 @@ case row into new Column expressions:
   delete removes the cell, a skip keeps the stored cell).
 
 Rules never see a Python value of the data: everything stays a Column
-expression evaluated by Spark inside one projection per rule.
+expression, and a whole program's change entries are evaluated by Spark in
+one projection over the case rows.
 """
 
 from __future__ import annotations
@@ -225,9 +226,13 @@ def change_entry(target_id: Column, de_id: int, upsert: Column, value: Column,
 # Rules
 # --------------------------------------------------------------------------
 class Rule:
-    """Base class: declare what is read, then emit change entries."""
+    """Base class: declare what is read, then emit change entries.
+
+    ``needs`` lists the picked events, cells (including the target cell, for
+    delete checks) and aggregates the rule reads; ``apply`` returns the
+    change entries and records the rule's writes on the state.
+    """
 
-    #: Targets of this rule's writes, as (pick, code); used for delete checks.
     def needs(self) -> Needs:
         raise NotImplementedError
 
