@@ -103,8 +103,20 @@ def touch_events(events: DataFrame, touches: DataFrame) -> DataFrame:
         "lastupdated", F.coalesce(F.col("new_lastupdated"), F.col("lastupdated"))).select(*cols)
 
 
-def change_audit(applied: DataFrame, elements: DataFrame) -> DataFrame:
-    """Rows per target element code and action ('insert', 'update', 'delete')."""
+def change_audit(changes: DataFrame, values: DataFrame, elements: DataFrame) -> DataFrame:
+    """Change rows per target element code and action.
+
+    A delete row is a ``'delete'``; an upsert is an ``'update'`` when the
+    value table holds the cell before the merge and an ``'insert'`` otherwise.
+    """
+    # Only the stored keys the change set names: the change set is the side
+    # adaptive execution can broadcast, the value table is streamed.
+    stored = values.select(*KEYS).join(changes.select(*KEYS), KEYS, "left_semi") \
+        .distinct().withColumn("_stored", F.lit(True))
+    action = F.when(F.col("op") == DELETE, F.lit("delete")) \
+        .when(F.col("_stored").isNotNull(), F.lit("update")).otherwise(F.lit("insert"))
+    classified = changes.select(*KEYS, "op").join(stored, KEYS, "left") \
+        .select(DE, action.alias("action"))
     codes = elements.select(DE, "code").dropDuplicates([DE])
-    return applied.groupBy(DE, "action").agg(F.count(F.lit(1)).alias("rows")) \
+    return classified.groupBy(DE, "action").agg(F.count(F.lit(1)).alias("rows")) \
         .join(codes, DE, "left").select("code", "action", "rows")

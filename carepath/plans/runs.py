@@ -240,8 +240,7 @@ def change_audit(spark: SparkSession, root: str) -> DataFrame:
     else:
         changes = _read_back(store, "changes",
                              child_score_for(ctx, changed_since(ctx, DEFAULT_MARK)))
-    merged = merge_values(ctx.tracker.values(), changes)
-    return audit_of(merged.applied, ctx.tracker.dataelement)
+    return audit_of(changes, ctx.tracker.values(), ctx.tracker.dataelement)
 
 
 
