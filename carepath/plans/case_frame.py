@@ -62,9 +62,21 @@ def _safe(text: str) -> str:
 
 
 def program_enrollments(tracker: Tracker, program_id: int) -> DataFrame:
+    """Distinct enrollment ids of one program."""
     return tracker.enrollments([program_id]).select(PI)
 
 
+def program_enrollments_in(tracker: Tracker, program_id: int, ids: DataFrame) -> DataFrame:
+    """The enrollment ids among ``ids`` that belong to the program.
+
+    The enrollment table is streamed and ``ids`` (usually small: the
+    enrollments changed since the last run) is the side a join can build on,
+    so no shuffle of the whole enrollment table is needed.
+    """
+    pis = tracker.programinstance.filter(F.col("programid") == program_id).select(PI)
+    return pis.join(ids.select(PI), PI, "left_semi").distinct()
+
+
 def long_rows(tracker: Tracker, stage_ids: list[int], element_ids: list[int],
               scope: DataFrame | None = None) -> DataFrame:
     """Live events and their cells as one long table (``kind`` 0 and 1)."""
@@ -182,9 +194,10 @@ def build_frame(tracker: Tracker, program_uid: str, needs: Needs, run_ts: Column
     """Case rows for explicitly declared needs (see :func:`build_case_frame`)."""
     res = resolve(tracker, program_uid, needs, list(extra_codes))
     early = scope if scope_early else None
-    groups = program_enrollments(tracker, res.program_id)
-    if scope is not None and not scope_early:
-        groups = groups.join(scope.select(PI).distinct(), PI, "left_semi")
+    if scope is None:
+        groups = program_enrollments(tracker, res.program_id)
+    else:
+        groups = program_enrollments_in(tracker, res.program_id, scope)
     stage_list = sorted({res.stage_ids[s] for s in needs.stages})
     element_list = sorted({res.element_ids[c] for c in needs.codes
                            if res.element_ids.get(c) is not None})

@@ -28,7 +28,12 @@ from carepath.functions.stamps import DEFAULT_MARK, calendar_days, newest, plus_
 from carepath.operators import events as EV
 from carepath.operators import metadata as md
 from carepath.plans import mental_health as MH
-from carepath.plans.case_frame import Resolved, numbered_events, program_enrollments
+from carepath.plans.case_frame import (
+    Resolved,
+    numbered_events,
+    program_enrollments,
+    program_enrollments_in,
+)
 from carepath.plans.context import JobContext, open_context
 from carepath.plans.program import number_changes
 from carepath.sources.tracker import DE, PI, PSI, Tracker
@@ -81,7 +86,7 @@ def changed_since(ctx: JobContext, mark) -> DataFrame:
     """
     stamped = ctx.tracker.programstageinstance.filter(
         F.col("lastupdated") > ts_literal(mark)).select(PI).distinct()
-    return stamped.join(program_enrollments(ctx.tracker, ctx.program_id), PI, "left_semi")
+    return program_enrollments_in(ctx.tracker, ctx.program_id, stamped)
 
 
 # ------------------------------------------------------------------ lookups
