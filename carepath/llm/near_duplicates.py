@@ -10,10 +10,12 @@ directly or through others, form a group.
    The population count of two sketches' XOR estimates their similarity.
 2. Documents with equal sets are represented by one of them.
 3. Within a band bucket every document is first compared with the bucket's
-   smallest document, so a group of n copies needs about n comparisons.  Only
-   buckets that still hold several groups after that have their remaining pairs
-   compared, by sketch, between members of different groups.
-4. Pairs that the sketches let through are confirmed on their full sets.
+   centre, the member that shares the most buckets with others, so a group of n
+   copies needs about n comparisons.  Only buckets that still hold several
+   groups after that have their remaining pairs compared between members of
+   different groups.  Sketches, set sizes and the triangle inequality over the
+   known distances to a common centre rule most of those pairs out.
+4. Pairs that are left are confirmed on their full sets.
 
 Texts are read whole, null texts are empty, and documents without words are
 linked with nothing.  Rows with a null id are ignored; rows that repeat an id
@@ -36,13 +38,14 @@ from carepath.llm.components import connected_components
 from carepath.llm.scratch import saved
 from carepath.llm.words import mix, split_words, text_slices, word_grams
 
-SKETCH_BITS = 512
+SKETCH_BITS = 4096
 
 
 @dataclass(frozen=True)
 class Settings:
     """``threshold_percent`` is the least similarity of a link, in hundredths.
 
+    Of all ``samples``, which the sketch holds, the first ones make the bands.
     With 32 bands of 4 samples a pair at similarity 0.8 shares no band with a
     probability of 5e-8.  ``block`` bounds how many documents of one bucket are
     compared with each other in one place.
@@ -52,12 +55,9 @@ class Settings:
     threshold_percent: int = 80
     bands: int = 32
     samples_per_band: int = 4
+    samples: int = 512
     block: int = 2000
 
-    @property
-    def samples(self) -> int:
-        return self.bands * self.samples_per_band
-
     @property
     def sketch_limit(self) -> int:
         """Most differing sketch bits of a pair that is worth confirming.
@@ -88,7 +88,8 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 def _signatures(settings: Settings):
     random = np.random.default_rng(7)
-    factors = random.integers(0, 1 << 32, settings.samples, dtype=np.uint32) | np.uint32(1)
+    factors = random.integers(0, 1 << 32, (settings.samples, 1), dtype=np.uint32) | np.uint32(1)
+    banded = settings.bands * settings.samples_per_band
     band_codes = np.arange(settings.bands, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     sample_codes = np.arange(settings.samples, dtype=np.uint64) << np.uint64(32)
 
@@ -101,8 +102,10 @@ def _signatures(settings: Settings):
                     rows.append((doc, 0, 0, 0, [], []))
                     continue
                 low = (shingles >> np.uint64(32)).astype(np.uint32)
-                least = np.array([(low * f).min() for f in factors], np.uint64)
-                groups = least.reshape(settings.bands, -1)
+                least = reduce(np.minimum, ((factors * low[k:k + 1024]).min(axis=1)
+                                            for k in range(0, len(low), 1024)))
+                least = least.astype(np.uint64)
+                groups = least[:banded].reshape(settings.bands, -1)
                 keys = np.zeros(settings.bands, np.uint64)
                 for k in range(settings.samples_per_band):
                     keys = mix(keys + groups[:, k] + band_codes)
@@ -129,31 +132,32 @@ def _sketch_distance(left: str, right: str) -> Column:
     return reduce(lambda a, b: a + b, bits)
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
-    """Pairs (a, b) whose full shingle sets are as similar as the threshold asks."""
+def _compared(pairs: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
+    """Pairs (a, b) with the similarity of their full shingle sets, and whether it links them."""
 
     def compare(batches):
-        last, kept = None, None
+        last = None
         for batch in batches:
             a, b = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             heads = [k for k, doc in enumerate(a) if not k or doc != a[k - 1]]
             own = shingle_sets(batch.column(2).take(pa.array(heads, pa.int64())),
                                settings.shingle_words)
-            linked = []
+            alike, linked = [], []
             for k, other in enumerate(shingle_sets(batch.column(3), settings.shingle_words)):
                 if not k or a[k] != a[k - 1]:
                     last = next(own)
                 shared = len(np.intersect1d(last, other, assume_unique=True))
                 union = len(last) + len(other) - shared
+                alike.append(shared / union)
                 linked.append(100 * shared >= settings.threshold_percent * union)
-            kept = pa.array(linked, pa.bool_())
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())],
-                                             names=["a", "b"]).filter(kept)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(alike, pa.float64()),
+                 pa.array(linked, pa.bool_())], names=["a", "b", "alike", "linked"])
 
     first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
     return (pairs.join(second, "b").join(first, "a").select("a", "b", "text_a", "text_b")
-            .mapInArrow(compare, "a long, b long"))
+            .mapInArrow(compare, "a long, b long, alike double, linked boolean"))
 
 
 def near_duplicate_groups(documents: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -171,24 +175,27 @@ def near_duplicate_groups(documents: DataFrame, settings: Settings = Settings())
                         F.first("sketch").alias("sketch")), "distinct-sets")
 
     members = unique.select(F.explode("keys").alias("key"), "doc_id")
-    buckets = saved(members.groupBy("key").agg(F.min("doc_id").alias("a"), F.count("*").alias("n"))
-                    .where("n > 1"), "buckets")
+    buckets = saved(members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
     members = saved(members.join(buckets, "key"), "members")
-    sketches = unique.select("doc_id", "sketch")
-    left = sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("sketch_a"))
-    right = sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("sketch_b"))
-    texts = saved(whole.join(members.select("doc_id").distinct(), "doc_id", "semi")
+    ranks = saved(members.groupBy("doc_id").agg(F.sum("n").alias("rank")), "ranks")
+    profiles = saved(unique.join(ranks, "doc_id"), "profiles")
+    texts = saved(whole.join(ranks, "doc_id", "semi")
                   .groupBy("doc_id").agg(F.min("text").alias("text")), "texts")
 
-    stars = (members.where("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct()
-             .join(right, "b").join(left, "a")
-             .withColumn("apart", _sketch_distance("sketch_a", "sketch_b"))
-             .where(F.col("apart") <= settings.sketch_limit)
-             .groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("a")))
-    links = saved(_confirmed(stars, texts, settings), "links")
-    rest = saved(_remaining_pairs(members, connected_components(links), sketches, settings),
-                 "pairs")
-    links = links.unionByName(_confirmed(rest, texts, settings))
+    best = F.struct(F.col("rank"), -F.col("doc_id"))
+    centres = saved(members.join(ranks, "doc_id").groupBy("key")
+                    .agg(F.max(best).alias("best")), "centres")
+    stars = (members.join(centres, "key")
+             .select(F.col("doc_id").alias("b"), (-F.col("best.col2")).alias("a"),
+                     F.col("best.rank").alias("rank")).where("a <> b").distinct())
+    stars = (stars.join(_side(profiles, "b"), "b").join(_side(profiles, "a"), "a")
+             .where(_may_link(settings))
+             .groupBy("b").agg(F.max_by("a", F.struct(F.col("rank"), -F.col("a"))).alias("a")))
+    compared = saved(_compared(stars, texts, settings), "compared")
+    links = compared.where("linked").select("a", "b")
+    rest = saved(_remaining_pairs(members, connected_components(links), compared, profiles,
+                                  settings), "pairs")
+    links = links.unionByName(_compared(rest, texts, settings).where("linked").select("a", "b"))
 
     groups = connected_components(links).select(F.col("node").alias("first"), "component")
     empty = F.col("n_shingles") == 0
@@ -200,13 +207,27 @@ def near_duplicate_groups(documents: DataFrame, settings: Settings = Settings())
                     (F.col("doc_id") == F.col("component_id")).alias("kept")))
 
 
-def _remaining_pairs(members: DataFrame, groups: DataFrame, sketches: DataFrame,
-                     settings: Settings) -> DataFrame:
-    """Similar pairs of different groups that share a bucket.
+def _side(profiles: DataFrame, side: str) -> DataFrame:
+    return profiles.select(F.col("doc_id").alias(side), F.col("sketch").alias(f"sketch_{side}"),
+                           F.col("n_shingles").alias(f"size_{side}"))
+
+
+def _may_link(settings: Settings) -> Column:
+    """Whether set sizes and sketches leave room for a link between sides a and b."""
+    small, large = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+    return ((100 * small >= settings.threshold_percent * large)
+            & (_sketch_distance("sketch_a", "sketch_b") <= settings.sketch_limit))
+
+
+def _remaining_pairs(members: DataFrame, groups: DataFrame, compared: DataFrame,
+                     profiles: DataFrame, settings: Settings) -> DataFrame:
+    """Pairs of different groups that share a bucket and may be linked.
 
     Large buckets are cut into blocks and each pair of blocks is compared in its
-    own place; the sketches decide inside the join, so it puts out similar pairs
-    only.
+    own place; the join's condition decides, so it puts out likely pairs only,
+    each in the first bucket that the two share.  Jaccard distance is a metric:
+    documents whose distances to one centre differ by more than a link's
+    greatest distance can't be linked.
     """
     named = saved(members.join(groups.select(F.col("node").alias("doc_id"), "component"),
                                "doc_id", "left")
@@ -216,18 +237,27 @@ def _remaining_pairs(members: DataFrame, groups: DataFrame, sketches: DataFrame,
                                            F.max("component").alias("high"))
                   .where("low < high").select("key"), "mixed")
     blocks = F.ceil(F.col("n") / settings.block).cast("int")
-    placed = (named.join(mixed, "key").join(sketches, "doc_id")
+    centre = compared.select(F.col("b").alias("doc_id"), F.col("a").alias("centre"), "alike")
+    placed = (named.join(mixed, "key").join(profiles, "doc_id").join(centre, "doc_id", "left")
               .withColumn("own", F.pmod(F.hash("doc_id"), blocks))
               .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))))
-    a = placed.select("key", F.col("own").alias("i"), F.col("other").alias("j"),
-                      F.col("doc_id").alias("a"), F.col("component").alias("group_a"),
-                      F.col("sketch").alias("sketch_a"))
-    b = placed.select("key", F.col("other").alias("i"), F.col("own").alias("j"),
-                      F.col("doc_id").alias("b"), F.col("component").alias("group_b"),
-                      F.col("sketch").alias("sketch_b"))
-    similar = ((F.col("group_a") < F.col("group_b"))
-               & (_sketch_distance("sketch_a", "sketch_b") <= settings.sketch_limit))
-    return (a.join(b, ["key", "i", "j"]).where(similar)
+
+    def side(name: str, i: str, j: str) -> DataFrame:
+        columns = {"doc_id": name, "component": f"group_{name}", "sketch": f"sketch_{name}",
+                   "n_shingles": f"size_{name}", "keys": f"keys_{name}",
+                   "centre": f"centre_{name}", "alike": f"alike_{name}"}
+        return placed.select("key", F.col(i).alias("i"), F.col(j).alias("j"),
+                             *(F.col(c).alias(n) for c, n in columns.items()))
+
+    reach = 1 - settings.threshold_percent / 100 + 1e-9
+    apart = F.coalesce((F.col("centre_a") == F.col("centre_b"))
+                       & (F.abs(F.col("alike_a") - F.col("alike_b")) > reach), F.lit(False))
+    known = F.coalesce((F.col("centre_a") == F.col("b")) | (F.col("centre_b") == F.col("a")),
+                       F.lit(False))
+    first_shared = F.array_intersect("keys_a", "keys_b")[0] == F.col("key")
+    return (side("a", "own", "other").join(side("b", "other", "own"), ["key", "i", "j"])
+            .where((F.col("group_a") < F.col("group_b")) & ~known & ~apart
+                   & _may_link(settings) & first_shared)
             .select("a", "b").distinct())
 
 

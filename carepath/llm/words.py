@@ -22,6 +22,8 @@ SLICE_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_NOT_LETTER = np.ones(256, bool)
+_NOT_LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
 _FOLD = np.arange(256)
 _FOLD[65:91] += 32
 _BYTE_CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
@@ -91,10 +93,13 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
 
-def split_words(texts: pa.Array, fold_case: bool = False) -> Words:
-    """Split and hash the words of a slice; ``fold_case`` hashes A-Z as a-z."""
+def split_words(texts: pa.Array, fold_case: bool = False, letters: bool = False) -> Words:
+    """Split and hash the words of a slice; ``fold_case`` hashes A-Z as a-z.
+
+    With ``letters``, ASCII digits and punctuation separate words as well.
+    """
     data, bounds = text_bytes(texts)
-    word = ~_SPACE[data]
+    word = ~(_NOT_LETTER if letters else _SPACE)[data]
     opens, closes = word.copy(), word.copy()
     opens[1:] &= ~word[:-1]
     closes[:-1] &= ~word[1:]
@@ -128,3 +133,48 @@ def sums_by_row(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     sums = np.zeros(len(values) + 1, np.float64 if values.dtype.kind == "f" else np.int64)
     np.cumsum(values, out=sums[1:])
     return sums[bounds[1:]] - sums[bounds[:-1]]
+
+
+def byte_grams(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+               size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of ``size`` bytes (8 at most) in words, packed into integers, and each word's bounds.
+
+    A word is padded with zero bytes, so that a run ends at each of its bytes and
+    one after its end.
+    """
+    counts = ends - starts + 1
+    bounds = np.concatenate([[0], np.cumsum(counts)])
+    first, last = np.repeat(starts, counts), np.repeat(ends, counts)
+    at = np.arange(bounds[-1]) - np.repeat(bounds[:-1], counts) + first
+    codes = np.zeros(len(at), np.int64)
+    for back in range(size - 1, -1, -1):
+        inside = (at - back >= first) & (at - back < last)
+        codes = codes * 256 + np.where(inside, data[np.clip(at - back, 0, len(data) - 1)], 0)
+    return codes, bounds
+
+
+class WordTable:
+    """Values of words, worked out once per worker while a word stays in a table of fixed size.
+
+    ``measure(data, starts, ends)`` gives a row of ``width`` numbers for each
+    word.  Texts repeat their words, so most lookups are answered by the table.
+    """
+
+    def __init__(self, measure, width: int, slots: int = 1 << 18):
+        self.measure = measure
+        self.keys = np.zeros(slots, np.uint64)
+        self.values = np.zeros((slots, width), np.float32)
+
+    def __call__(self, words: Words) -> np.ndarray:
+        slot = (words.hashes % np.uint64(len(self.keys))).astype(np.int64)
+        found = self.values[slot]
+        missing = np.flatnonzero(self.keys[slot] != words.hashes)
+        if len(missing):
+            new, first, where = np.unique(words.hashes[missing], return_index=True,
+                                          return_inverse=True)
+            at = missing[first]
+            values = self.measure(words.data, words.starts[at], words.ends[at])
+            found[missing] = values[where]
+            self.keys[slot[at]] = new
+            self.values[slot[at]] = values
+        return found
