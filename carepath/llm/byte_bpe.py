@@ -23,6 +23,8 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carepath.llm.words import text_slices
+
 #: How the vocabulary's authors cut a text before merging bytes.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
@@ -115,20 +117,26 @@ def _coder(ranks: tuple[tuple[bytes, int], ...]) -> ByteBpe:
 
 
 def encode_documents(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Return (doc_id, ids array<int>) of whole texts; a null text has no ids."""
+    """Return (doc_id, ids array<int>, exact) of whole texts; a null text has no ids.
+
+    ``exact`` says that decoding the ids gives the text again.
+    """
     table = tuple(ranks.items())
 
     def encode(batches):
         coder = _coder(table)
         for batch in batches:
-            for row in range(len(batch)):
-                ids = coder.encode(batch.column(1)[row].as_py() or "")
+            for start, stop in text_slices(batch.column(1)):
+                texts = [t.as_py() or "" for t in batch.column(1).slice(start, stop - start)]
+                ids = [coder.encode(text) for text in texts]
+                exact = [coder.decode(own) == text.encode() for own, text in zip(ids, texts)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, 1), pa.array([ids], pa.list_(pa.int32()))],
-                    names=["doc_id", "ids"])
+                    [batch.column(0).slice(start, stop - start),
+                     pa.array(ids, pa.list_(pa.int32())), pa.array(exact, pa.bool_())],
+                    names=["doc_id", "ids", "exact"])
 
     return (documents.select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(encode, "doc_id long, ids array<int>"))
+            .mapInArrow(encode, "doc_id long, ids array<int>, exact boolean"))
 
 
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

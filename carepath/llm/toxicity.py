@@ -196,6 +196,19 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
             .mapInArrow(score, "doc_id long, score double"))
 
 
+def without_toxic(documents: DataFrame, model: ToxicityModel, rejected_from: float = 0.5) -> DataFrame:
+    """Documents, with all their columns, whose score is under ``rejected_from``."""
+    place = documents.columns.index("text")
+
+    def keep(batches):
+        measure = _evidence(model)
+        for batch in batches:
+            scores = sigmoid(measure(batch.column(place)) @ model.weights + model.intercept)
+            yield batch.filter(pa.array(scores < rejected_from))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score all ``documents``; a quarter of the labels is held out from learning."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
