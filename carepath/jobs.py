@@ -102,7 +102,7 @@ JOBS: dict[str, Job] = {
 
 
 def main(argv: list[str] | None = None) -> int:
-    from carepath.session import build_session
+    from carepath.session import STORE_CONF, build_session
 
     parser = argparse.ArgumentParser(prog="carepath.jobs")
     sub = parser.add_subparsers(dest="cmd", required=True)
@@ -113,12 +113,14 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=20)
     run.add_argument("--out", help="write the result as parquet to this folder")
     run.add_argument("--master", default=None)
+    run.add_argument("--store", help="folder that keeps derived cells, the run log and stream "
+                                     "progress, so that the next run continues from them")
     args = parser.parse_args(argv)
     if args.cmd == "list":
         for name, fn in sorted(JOBS.items()):
             print(f"{name:28s} {(fn.__doc__ or '').strip().splitlines()[0]}")
         return 0
-    spark = build_session(args.master)
+    spark = build_session(args.master, extra_conf={STORE_CONF: args.store} if args.store else None)
     df = JOBS[args.job](spark, args.extract)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)

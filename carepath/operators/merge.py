@@ -10,9 +10,8 @@ Parquet has no ``MERGE``, so the merge is written with joins:
 * upserts of missing cells are inserted whole with ``providedelsewhere``
   false.
 
-Each join keeps the change set on its build side, so when the change set is
-small (an incremental run) adaptive execution broadcasts it after checking
-its size and the value table is streamed without a shuffle.
+The value table's copies are collapsed by a shuffle on the event; the joins
+reuse it unless the change set is small enough to be broadcast.
 
 Events are touched afterwards: an event's ``lastupdated`` rises to the
 newest stamp upserted into it; deletes and NULL stamps do not touch it.
@@ -77,6 +76,23 @@ def merge_values(values: DataFrame, changes: DataFrame, keep_stamps: bool = Fals
     return MergeResult(merged, applied)
 
 
+def applied_cells(values: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each changed cell as it is after the merge, with ``action`` insert, update or delete.
+
+    The stored cells that a change names are picked out first, so the value table
+    is read once and joined to nothing but the changes' keys.
+    """
+    stored = values.join(changes.select(*KEYS), KEYS, "left_semi").select(
+        *KEYS, "providedelsewhere", F.col("storedby").alias("s_storedby"),
+        F.col("created").alias("s_created"), F.lit(True).alias("known"))
+    known = F.coalesce("known", F.lit(False))
+    return changes.join(stored, KEYS, "left").select(
+        *KEYS, "value", F.coalesce("providedelsewhere", F.when(~known, False)).alias("providedelsewhere"),
+        F.when(known, F.col("s_storedby")).otherwise(F.col("storedby")).alias("storedby"),
+        F.when(known, F.col("s_created")).otherwise(F.col("created")).alias("created"), "lastupdated",
+        F.when(F.col("op") == DELETE, "delete").when(known, "update").otherwise("insert").alias("action"))
+
+
 def removed_cells(values: DataFrame, changes: DataFrame) -> DataFrame:
     """Stored cells that the change set's delete rows remove."""
     keys = changes.filter(F.col("op") == DELETE).select(*KEYS)

@@ -11,17 +11,18 @@ from pyspark.sql import Column, SparkSession
 from carepath.functions.stamps import ts_literal
 from carepath.operators import metadata as md
 from carepath.plans.mental_health import DEFAULT_IDS, MentalHealthIds
-from carepath.session import apply_recommended_conf
+from carepath.session import STORE_CONF, apply_recommended_conf
 from carepath.sources.tracker import Tracker
 
-# As-of time of the shipped extracts: the run time of a job over them unless
-# the session sets ``carepath.run_ts``.
+# As-of time of a single extract: the run time of a job over it unless the session
+# sets ``carepath.run_ts`` or keeps its state between runs, which needs the clock.
 EXTRACT_AS_OF = "2025-04-01 00:00:00"
 RUN_TS_CONF = "carepath.run_ts"
 
 
 def run_time(spark: SparkSession) -> str:
-    return spark.conf.get(RUN_TS_CONF, None) or EXTRACT_AS_OF
+    kept = spark.conf.get(STORE_CONF, None)
+    return spark.conf.get(RUN_TS_CONF, None) or (now_wall_clock() if kept else EXTRACT_AS_OF)
 
 
 def now_wall_clock() -> str:

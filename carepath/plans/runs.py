@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from carepath.functions.stamps import DEFAULT_MARK
 from carepath.operators.merge import (
+    applied_cells,
     change_audit as audit_of,
     event_touches,
     merge_values,
@@ -34,10 +35,10 @@ from carepath.plans.context import JobContext, open_context
 from carepath.plans.program import Program, evaluate
 from carepath.plans.reports import changed_since, mark_value
 from carepath.plans.rule_jobs import child_score_for, legacy_program_changes
-from carepath.plans.store import TableStore
-from carepath.session import fresh_output_dir
+from carepath.plans.store import DERIVED, RAISED, TableStore
+from carepath.session import job_store_dir
 from carepath.sources.schemas import CHANGE_SET, RULE_RUNS, RULE_SETTINGS
-from carepath.sources.tracker import PI, PSI, Tracker
+from carepath.sources.tracker import DE, PI, PSI, Tracker
 
 # Name of the marker that records the one-off score correction as done.
 BACKFILL_MARKER = "MHOS_correction"
@@ -56,27 +57,23 @@ def _read_back(store: TableStore, name: str, df: DataFrame) -> DataFrame:
 
 
 def apply_change_set(store: TableStore, tracker: Tracker, changes: DataFrame) -> dict:
-    """Write the merged value table and the touched event table.
+    """Write what a change set does to cells and event stamps; returns the new versions.
 
-    When the store already keeps both tables in buckets, only the buckets the
-    change set names are read, merged and rewritten; otherwise (the first run
-    over an extract) both tables are written whole, in buckets.  ``tracker``
-    must be the store's current tables.
+    Only the buckets that the change set touches are read and rewritten, and they
+    hold nothing but derived cells and raised stamps.  ``tracker`` must be the
+    store's current tables.
     """
-    replace = None
-    if store.is_bucketed("trackedentitydatavalue") and store.is_bucketed("programstageinstance"):
-        replace = store.touched_buckets(changes)
-        part = store.tracker({"trackedentitydatavalue": replace, "programstageinstance": replace})
-        values, events = part.values(), part.events()
-    else:
-        values, events = tracker.values(), tracker.events()
-    merged = merge_values(values, changes)
-    touched = apply_touches(events, event_touches(events, changes))
-    return {
-        "trackedentitydatavalue": store.write_version("trackedentitydatavalue", merged.values,
-                                                     replace),
-        "programstageinstance": store.write_version("programstageinstance", touched, replace),
-    }
+    replace = store.touched_buckets(changes)
+    cells = applied_cells(tracker.values(), changes)
+    stamps = event_touches(tracker.events(), changes).select(
+        PSI, F.col("new_lastupdated").alias("raised"))
+    derived, raised = store.overlay(DERIVED, replace), store.overlay(RAISED, replace)
+    if derived is not None:
+        cells = cells.unionByName(derived.join(changes.select(PSI, DE), [PSI, DE], "left_anti"))
+    if raised is not None:
+        stamps = stamps.unionByName(raised).groupBy(PSI).agg(F.max("raised").alias("raised"))
+    return {DERIVED: store.write_version(DERIVED, cells, replace),
+            RAISED: store.write_version(RAISED, stamps, replace)}
 
 
 def append_run(store: TableStore, tracker: Tracker, run_ts_text: str) -> str:
@@ -115,7 +112,7 @@ def refresh(store: TableStore, ctx: JobContext, program: Program, mark=None,
 
 
 def _job_store(spark: SparkSession, root: str, label: str) -> tuple[TableStore, JobContext]:
-    store = TableStore(spark, fresh_output_dir(spark, label), seed=root)
+    store = TableStore(spark, job_store_dir(spark, label), seed=root)
     ctx = open_context(spark, root, tracker=store.tracker())
     return store, ctx
 

@@ -13,11 +13,16 @@ before the rename leaves the previous tables current.  Tables a commit does
 not name are read from the previous commit, and initially from the seed
 extract.
 
-The value and event tables are kept in buckets of the event id
+Events and entered values always come from the source, so every run sees what
+has arrived since the last one.  The store holds only what jobs decided: derived
+cells, written or deleted, and raised event stamps.  ``tracker`` lays them over
+the source's rows.
+
+Both are kept in buckets of the event id
 (``xxhash64(programstageinstanceid) mod buckets``), one folder per bucket.
 A merge rewrites only the buckets its change set touches; the commit file
 names the new folders of those buckets and carries the others over from the
-previous commit, so an incremental run does not rewrite the whole table.
+previous commit.
 """
 
 from __future__ import annotations
@@ -32,10 +37,17 @@ from pyspark.sql import functions as F
 
 from carepath.session import is_local_path, local_fs_path
 from carepath.sources.schemas import TABLES
-from carepath.sources.tracker import PSI, Tracker, table_path
+from carepath.sources.tracker import DE, PSI, Tracker, table_path
 
 # Tables kept in buckets, and the column they are bucketed on.
-BUCKET_KEYS = {"trackedentitydatavalue": PSI, "programstageinstance": PSI}
+DERIVED, RAISED = "derived_cells", "raised_stamps"
+BUCKET_KEYS = {"trackedentitydatavalue": PSI, "programstageinstance": PSI, DERIVED: PSI, RAISED: PSI}
+OVERLAYS = {
+    DERIVED: ("programstageinstanceid bigint, dataelementid bigint, value string, "
+              "providedelsewhere boolean, storedby string, created timestamp_ntz, "
+              "lastupdated timestamp_ntz, action string"),
+    RAISED: "programstageinstanceid bigint, raised timestamp_ntz",
+}
 BUCKETS_CONF = "carepath.store.buckets"
 DEFAULT_BUCKETS = 64
 
@@ -85,9 +97,10 @@ class _FS:
             os.makedirs(local_fs_path(folder), exist_ok=True)
             with open(local_fs_path(tmp), "w", encoding="utf-8") as fh:
                 fh.write(text)
-            if os.path.exists(local_fs_path(path)):
-                raise FileExistsError(f"commit {path} already exists")
-            os.rename(local_fs_path(tmp), local_fs_path(path))
+            try:
+                os.link(local_fs_path(tmp), local_fs_path(path))  # fails if another writer was first
+            finally:
+                os.unlink(local_fs_path(tmp))
             return
         p_tmp, fs = self._hadoop(tmp)
         out = fs.create(p_tmp, False)
@@ -108,6 +121,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = seed.rstrip("/") if seed else None
+        self.feeds: dict[str, str] = {}
         self.fs = _FS(spark, self.root)
         self.buckets = buckets or int(spark.conf.get(BUCKETS_CONF, None) or DEFAULT_BUCKETS)
 
@@ -139,6 +153,8 @@ class TableStore:
                 out[t] = [folders[k] for k in keys]
             elif entry:
                 out[t] = entry
+            elif t in self.feeds:
+                out[t] = self.feeds[t]
             elif self.seed:
                 out[t] = table_path(self.seed, t)
             else:
@@ -148,8 +164,34 @@ class TableStore:
     def is_bucketed(self, table: str) -> bool:
         return isinstance(self.latest()["tables"].get(table), dict)
 
+    def overlay(self, name: str, buckets: list[int] | None = None) -> DataFrame | None:
+        """Derived cells or raised stamps, of some buckets only if asked; None before any."""
+        entry = self.latest()["tables"].get(name)
+        if not entry:
+            return None
+        folders = [f for b, f in entry["buckets"].items() if buckets is None or int(b) in buckets]
+        if not folders:
+            return self.spark.createDataFrame([], OVERLAYS[name])
+        return self.spark.read.schema(OVERLAYS[name]).parquet(*folders)
+
     def tracker(self, buckets: dict[str, list[int]] | None = None) -> Tracker:
-        return Tracker.from_paths(self.spark, self.paths(buckets))
+        """The source's present tables with the derived cells and raised stamps laid over."""
+        found = Tracker.from_paths(self.spark, self.paths(buckets))
+        events, values = found.programstageinstance, found.trackedentitydatavalue
+        if "programstageinstance" in self.feeds:
+            # A feed holds every version of an event; the newest one is valid.
+            rest = [c for c in events.columns if c not in (PSI, "lastupdated")]
+            events = (events.groupBy(PSI).agg(F.max(F.struct("lastupdated", *rest)).alias("row"))
+                      .select(PSI, "row.*").select(events.columns))
+        raised, derived = self.overlay(RAISED), self.overlay(DERIVED)
+        if raised is not None:
+            events = (events.join(raised, PSI, "left")
+                      .withColumn("lastupdated", F.greatest("lastupdated", "raised"))
+                      .select(events.columns))
+        if derived is not None:
+            values = (values.join(derived.select(PSI, DE), [PSI, DE], "left_anti").select(values.columns)
+                      .unionByName(derived.where("action <> 'delete'").select(values.columns)))
+        return found.with_tables(programstageinstance=events, trackedentitydatavalue=values)
 
     def touched_buckets(self, changes: DataFrame) -> list[int]:
         """Buckets named by a change set (at most ``buckets`` values)."""
@@ -164,6 +206,11 @@ class TableStore:
         """Batch tokens already published (for replay-safe streaming)."""
         return {r["batch"] for r in self.commit_records() if r.get("batch")}
 
+    def was_applied(self, batch: str) -> bool:
+        """Whether a stream's batch, named ``<stream>#<number>``, is part of the newest commit."""
+        stream, _, number = batch.rpartition("#")
+        return int(number) <= self.latest().get("streams", {}).get(stream, -1)
+
     # ------------------------------------------------------------- writing
     def write_version(self, table: str, df: DataFrame,
                       replace: list[int] | None = None) -> str | dict:
@@ -179,7 +226,7 @@ class TableStore:
             df.write.mode("errorifexists").parquet(path)
             return path
         df.withColumn("_bucket", bucket_of(key, self.buckets)) \
-            .repartition("_bucket").write.mode("errorifexists") \
+            .hint("rebalance", F.col("_bucket")).write.mode("errorifexists") \
             .partitionBy("_bucket").parquet(path)
         folders = {n.split("=", 1)[1]: f"{path}/{n}"
                    for n in self.fs.list_names(path) if n.startswith("_bucket=")}
@@ -201,7 +248,7 @@ class TableStore:
         merged = dict(previous["tables"])
         for table, entry in tables.items():
             if isinstance(entry, dict) and "replace" in entry:
-                before = merged.get(table)
+                before = merged.get(table) or {"buckets": {}}
                 if not isinstance(before, dict):
                     raise ValueError(f"{table}: a partial rewrite needs a bucketed version")
                 replaced = {str(b) for b in entry["replace"]}
@@ -212,8 +259,11 @@ class TableStore:
                 merged[table] = {"buckets": dict(entry["buckets"])}
             else:
                 merged[table] = entry
-        record = {"version": version, "tables": merged}
+        record = {"version": version, "tables": merged, "streams": dict(previous.get("streams", {}))}
         record.update(info or {})
+        stream, _, number = record.get("batch", "").rpartition("#")
+        if stream:
+            record["streams"][stream] = int(number)
         self.fs.write_atomic(self._commit_path(version), json.dumps(record, sort_keys=True))
         return version
 

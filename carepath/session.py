@@ -21,6 +21,10 @@ RECOMMENDED_CONF = {
 }
 
 
+# A folder that keeps derived cells, the run log and stream progress between runs.
+STORE_CONF = "carepath.store.dir"
+
+
 def build_session(master: str | None = None, app_name: str = "carepath",
                   shuffle_partitions: int | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
@@ -62,20 +66,15 @@ def checkpoint_root(spark: SparkSession) -> str:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError("spark.checkpoint.dir has to name a folder that all executors share")
     local = tempfile.mkdtemp(prefix="carepath-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
     return local
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their table versions.
 
@@ -93,6 +92,12 @@ def fresh_output_dir(spark: SparkSession, label: str) -> str:
     return f"{output_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def job_store_dir(spark: SparkSession, label: str) -> str:
+    """Where a job keeps its tables: ``carepath.store.dir`` if set, so that the next
+    run continues from them, else a new folder."""
+    return spark.conf.get(STORE_CONF, None) or fresh_output_dir(spark, label)
+
+
 def is_local_path(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 
@@ -101,16 +106,6 @@ def local_fs_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Check whether a path exists, on the local disk or through Hadoop."""
-    if is_local_path(path):
-        return os.path.exists(local_fs_path(path))
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
 def path_is_file(spark: SparkSession, path: str) -> bool:
     """Whether a path names a single file (not a folder)."""
     if is_local_path(path):

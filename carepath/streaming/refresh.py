@@ -3,18 +3,18 @@
 The tracker's event table is read as a stream (a file source over the folder
 where changed event rows land).  Two jobs are offered:
 
-* :func:`run_change_feed` keeps, per enrollment of the program, how many
-  distinct event rows touched it and the newest stamp among them.  Copies are
-  dropped by streaming deduplication on the event id, so a row delivered
-  twice in different micro-batches counts once; each batch's new rows are
-  written under a folder named by the batch id, so a replayed batch
+* :func:`run_change_feed` keeps the changes of each event, and
+  :func:`feed_summary` counts per enrollment how many touched it.  The stream
+  holds no state: copies are dropped in the summary, by event and stamp, so an
+  edited event counts again and a row delivered twice doesn't.  Each batch's
+  rows are written under a folder named by the batch id, so a replayed batch
   overwrites itself instead of adding rows.
 * :func:`run_streaming_refresh` recomputes every touched enrollment of the
   program from its whole history in ``foreachBatch`` and merges the change
   set into a :class:`~carepath.plans.store.TableStore`.  Each commit records
   its batch id; a batch that was already committed is skipped on replay.
-  The feed is the source extract, never the store, so the job's own stamp
-  raises are not read back as new changes.
+  Events are read from the feed itself, each in its newest version, and never
+  from the store, so the job's own stamp raises are not new changes.
 
 Progress is checkpointed in the shared checkpoint folder, so a restarted
 query resumes after the last completed batch.
@@ -31,12 +31,10 @@ from carepath.plans.context import JobContext, open_context
 from carepath.plans.program import Program, evaluate
 from carepath.plans.runs import apply_change_set
 from carepath.plans.store import TableStore
-from carepath.session import fresh_output_dir, path_is_file
+from carepath.session import fresh_output_dir, job_store_dir, path_is_file
 from carepath.sources.schemas import PROGRAMSTAGEINSTANCE
 from carepath.sources.tracker import PI, PSI, table_path
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def stream_path(spark: SparkSession, source: str) -> str:
     """A path the file stream source accepts for ``source``.
@@ -60,20 +58,11 @@ def event_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(stream_path(spark, source))
 
 
-def _use_scalable_state(spark: SparkSession) -> None:
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB)
-
-
 # ------------------------------------------------------------ change feed
 def run_change_feed(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                     available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Start the deduplicating feed; new distinct event rows land in ``out_dir``."""
-    _use_scalable_state(spark)
-    rows = event_stream(spark, source, max_files_per_trigger) \
-        .select(PSI, PI, "lastupdated").dropDuplicates([PSI])
+    """Start the feed; each event change lands in ``out_dir``."""
+    rows = event_stream(spark, source, max_files_per_trigger).select(PSI, PI, "lastupdated")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
@@ -89,9 +78,7 @@ def feed_summary(spark: SparkSession, out_dir: str, enrollments: DataFrame) -> D
     """Per enrollment: distinct event rows seen and their newest stamp."""
     seen = spark.read.schema("programstageinstanceid bigint, programinstanceid bigint, "
                              "lastupdated timestamp_ntz, batch bigint").parquet(out_dir)
-    # Copies are already dropped by the stream; collapsing again keeps the
-    # summary exact even if a batch folder was written twice by a replay.
-    seen = seen.dropDuplicates([PSI])
+    seen = seen.dropDuplicates([PSI, "lastupdated"])
     return seen.join(enrollments, PI, "left_semi").groupBy(PI).agg(
         F.count(F.lit(1)).alias("changes"), F.max("lastupdated").alias("newest"))
 
@@ -116,7 +103,7 @@ def refresh_batch(store: TableStore, root: str, program: Program, batch: DataFra
 
     Returns False when the batch was already committed (a replay).
     """
-    if batch_token in store.applied_batches():
+    if store.was_applied(batch_token):
         return False
     ctx: JobContext = open_context(store.spark, root, ids, tracker=store.tracker())
     touched = batch.select(PI).distinct().join(
@@ -137,6 +124,7 @@ def run_streaming_refresh(spark: SparkSession, root: str, store: TableStore, sou
                           max_files_per_trigger: int | None = None, ids=MH.DEFAULT_IDS):
     """Start the refresh stream; every micro-batch is merged into ``store``."""
     program = MH.mental_health_program(ids)
+    store.feeds["programstageinstance"] = source
     feed = event_stream(spark, source, max_files_per_trigger).select(PI)
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -158,8 +146,8 @@ def processed_enrollments(store: TableStore) -> DataFrame:
 
 def streaming_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Keep derived values current from the event feed; enrollments recomputed."""
-    base = fresh_output_dir(spark, "streaming_refresh")
-    store = TableStore(spark, f"{base}/store", seed=root)
+    base = job_store_dir(spark, "streaming_refresh")
+    store = TableStore(spark, base, seed=root)
     query = run_streaming_refresh(spark, root, store, table_path(root, "programstageinstance"),
                                   f"{base}/checkpoint")
     query.awaitTermination()

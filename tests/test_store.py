@@ -29,21 +29,22 @@ def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
     root = extract("sf0.001")
     store = TableStore(spark, str(tmp_path / "store"), seed=root, buckets=16)
     first = store.tracker()
-    store.commit({"trackedentitydatavalue": store.write_version(
-                      "trackedentitydatavalue", first.values()),
-                  "programstageinstance": store.write_version(
-                      "programstageinstance", first.events())})
-    before = store.latest()["tables"]["trackedentitydatavalue"]["buckets"]
-    cell = store.tracker().values().orderBy("programstageinstanceid", "dataelementid").limit(1)
-    changes = cell.select("programstageinstanceid", "dataelementid", F.lit("upsert").alias("op"),
-                          F.lit("42").alias("value"), "storedby", "created", "lastupdated")
+
+    def change(cells, value):
+        return cells.select("programstageinstanceid", "dataelementid", F.lit("upsert").alias("op"),
+                            F.lit(value).alias("value"), "storedby", "created", "lastupdated")
+
+    cells = first.values().orderBy("programstageinstanceid", "dataelementid")
+    store.commit(apply_change_set(store, first, change(cells.limit(400), "1")))
+    before = store.latest()["tables"]["derived_cells"]["buckets"]
+    cell = cells.limit(1)
+    changes = change(cell, "42")
     touched = store.touched_buckets(changes)
     assert len(touched) == 1
     store.commit(apply_change_set(store, store.tracker(), changes))
-    after = store.latest()["tables"]["trackedentitydatavalue"]["buckets"]
-    assert set(after) == set(before)
-    changed = {k for k in after if after[k] != before[k]}
-    assert changed == {str(touched[0])}
+    after = store.latest()["tables"]["derived_cells"]["buckets"]
+    assert set(after) == set(before) and len(before) > 1
+    assert {k for k in after if after[k] != before[k]} == {str(touched[0])}
     key = cell.first()
     got = store.tracker().values().filter(
         (F.col("programstageinstanceid") == key[0]) & (F.col("dataelementid") == key[1]))
