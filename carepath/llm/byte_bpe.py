@@ -23,6 +23,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carepath.llm.scratch import read_table
 from carepath.llm.words import text_slices
 
 #: How the vocabulary's authors cut a text before merging bytes.
@@ -189,4 +190,4 @@ def vocabulary_ranks(tokenizer_dir: str | None = None) -> dict[bytes, int]:
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode all ``documents``."""
-    return round_trip_digests(spark.read.parquet(f"{folder}/documents.parquet"), vocabulary_ranks())
+    return round_trip_digests(read_table(spark, folder, "documents"), vocabulary_ranks())

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepath.llm.scratch import saved
+from carepath.llm.scratch import read_table, saved
 from carepath.llm.words import Words, split_words, text_slices, word_grams
 
 SEED_WORDS = 3
@@ -220,5 +220,5 @@ def contaminated_documents(documents: DataFrame, items: DataFrame,
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain an item of ``benchmark``."""
-    return contaminated_documents(spark.read.parquet(f"{folder}/documents.parquet"),
-                                  spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return contaminated_documents(read_table(spark, folder, "documents"),
+                                  read_table(spark, folder, "benchmark"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepath.llm.learning import fold, labelled_sample
+from carepath.llm.scratch import read_table
 from carepath.llm.words import WordTable, byte_grams, mix, split_words, sums_by_row, text_slices
 
 SIZE = 4
@@ -153,7 +154,7 @@ def _has_letter(words, texts: pa.Array, row: int) -> bool:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Identify the language of all ``documents``; a fifth is held out from learning."""
-    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    documents = read_table(spark, folder, "documents")
     model = fit_languages(documents, documents.select("doc_id", "lang").where(fold(5) != 0))
     return (identify_languages(documents, model)
             .select("doc_id", (fold(5) == 0).alias("held_out"), "lang_pred", "score"))

@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepath.llm.components import connected_components
-from carepath.llm.scratch import saved
+from carepath.llm.scratch import read_table, saved
 from carepath.llm.words import mix, split_words, text_slices, word_grams
 
 SKETCH_BITS = 4096
@@ -263,4 +263,4 @@ def _remaining_pairs(members: DataFrame, groups: DataFrame, compared: DataFrame,
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents over the whole ``documents`` table."""
-    return near_duplicate_groups(spark.read.parquet(f"{folder}/documents.parquet"))
+    return near_duplicate_groups(read_table(spark, folder, "documents"))

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carepath.llm.scratch import saved
+from carepath.llm.scratch import read_table, saved
 
 _FOUND = "query_id long, vec_id long, distance double"
 
@@ -249,5 +249,5 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame,
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """Ten neighbours in ``embeddings`` of every vector whose id is divisible by 100."""
-    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    vectors = read_table(spark, folder, "embeddings")
     return nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"))

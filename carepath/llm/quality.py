@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepath.llm.learning import fit_logistic, fold, labelled_sample, sigmoid
+from carepath.llm.scratch import read_table
 from carepath.llm.words import Words, split_words, sums_by_row, text_slices
 
 PREDICTED_FROM = 0.3
@@ -142,7 +143,7 @@ def _grow(statistics: np.ndarray, target: np.ndarray, rows: np.ndarray, cuts: li
 
 def fit_rules(statistics: np.ndarray, labels: np.ndarray, trees: int = 30, depth: int = 3,
               penalty: float = 0.001) -> RuleModel:
-    """Fit the ensemble; with one class only, the model is that class's probability."""
+    """Fit the ensemble; with one class only, or too few rows to split, the model is one probability."""
     known = np.clip(labels.mean() if len(labels) else 0.5, 1e-3, 1 - 1e-3)
     model = RuleModel(intercept=float(np.log(known / (1 - known))))
     if len(np.unique(labels)) < 2:
@@ -156,6 +157,8 @@ def fit_rules(statistics: np.ndarray, labels: np.ndarray, trees: int = 30, depth
         _grow(statistics, labels - sigmoid(scores), np.arange(len(labels)), cuts, (), depth,
               least, rules, fitted)
         scores += 2 * fitted
+    if not rules:
+        return model
     ordered = sorted(rules, key=lambda rule: rule.terms)
     matrix = np.column_stack([rule.holds(statistics) for rule in ordered]).astype(np.float64)
     weights, intercept = fit_logistic(matrix, labels, l1=penalty)
@@ -198,8 +201,8 @@ def score_quality(documents: DataFrame, model: RuleModel) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score all ``documents``; a fifth of the labels is held out from learning."""
-    documents = spark.read.parquet(f"{folder}/documents.parquet")
-    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    documents = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels")
     model = fit_quality(documents, labels.where(fold(5) != 0))
     return (score_quality(documents, model)
             .select("doc_id", (fold(5) == 0).alias("held_out"), "score",

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepath.llm.fm_index import FmIndex
-from carepath.llm.scratch import saved
+from carepath.llm.scratch import read_table, saved
 from carepath.llm.words import Words, split_words, text_slices, word_grams
 
 WINDOW_WORDS = 13
@@ -227,5 +227,5 @@ def without_repeats(documents: DataFrame, size: int = WINDOW_WORDS) -> DataFrame
 
 def passage_report(spark: SparkSession, folder: str) -> DataFrame:
     """What is removed from each of all ``documents``, with a digest of what stays."""
-    return (without_repeats(spark.read.parquet(f"{folder}/documents.parquet"))
+    return (without_repeats(read_table(spark, folder, "documents"))
             .select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")))

@@ -14,6 +14,16 @@ def shared_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder, for operators that get whole texts in Arrow batches.
+
+    Batches are counted in rows, so the session's are made small enough that one
+    of long texts fits beside the others in an executor.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+    return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
 def saved(frame: DataFrame, label: str) -> DataFrame:
     """Write a table to shared storage and read it back.
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from carepath.llm.elias_fano import EliasFano
-from carepath.llm.scratch import saved, shared_folder
+from carepath.llm.scratch import read_table, saved, shared_folder
 from carepath.llm.words import text_slices
 
 MAGIC = b"TOKENEF1"
@@ -171,6 +171,6 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None
     with open(path, encoding="utf-8") as source:
         definition = source.read()
     target = shared_folder(spark, "tokens")
-    written = write_token_files(spark.read.parquet(f"{folder}/documents.parquet"), definition,
+    written = write_token_files(read_table(spark, folder, "documents"), definition,
                                 target, end_id=1)
     return read_token_files(written, target)

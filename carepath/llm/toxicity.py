@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepath.llm.learning import fit_logistic, fold, labelled_sample, sigmoid
+from carepath.llm.scratch import read_table
 from carepath.llm.words import WordTable, byte_grams, split_words, text_slices
 
 ORDER = 5
@@ -211,8 +212,8 @@ def without_toxic(documents: DataFrame, model: ToxicityModel, rejected_from: flo
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score all ``documents``; a quarter of the labels is held out from learning."""
-    documents = spark.read.parquet(f"{folder}/documents.parquet")
-    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    documents = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels")
     model = fit_toxicity(documents, labels.where(fold(4) != 2))
     return (score_toxicity(documents, model)
             .select("doc_id", (fold(4) == 2).alias("held_out"), "score",

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepath.llm import byte_bpe, decontamination, near_duplicates, personal_data, toxicity
-from carepath.llm.scratch import saved
+from carepath.llm.scratch import read_table, saved
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove documents that are more likely toxic than not."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    labels = read_table(spark, folder, "labels")
     return toxicity.without_toxic(docs, toxicity.fit_toxicity(docs, labels))
 
 
@@ -28,7 +28,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove documents that contain a passage of a benchmark item."""
-    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    items = read_table(spark, folder, "benchmark")
     found = decontamination.contaminated_documents(docs, items)
     return docs.join(found.select("doc_id").distinct(), "doc_id", "anti").select(docs.columns)
 
@@ -54,7 +54,7 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a folder."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, folder), name.replace(" ", "-"))
     return docs
