@@ -13,9 +13,11 @@ and run again are in no report, so nobody reads them.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -34,13 +36,15 @@ MAGIC = b"TOKENEF1"
 _FOOTER = "<QQQB8s"
 KNOWN_WORDS = 300_000
 READ_TOKENS = 1 << 21
+#: Between a letter and a stop, where a word ends anyway.
+_STEM_END = re.compile(rb"(?<=[a-z])(?=[.,])")
 
 
 class WordEncoder:
     """Encode texts word by word, keeping the ids of recent words.
 
-    This equals encoding whole texts for tokenizers that drop white space and
-    never join what it separates.
+    This equals encoding whole texts for tokenizers that ignore case, drop white
+    space and join neither what it separates nor letters and punctuation.
     """
 
     def __init__(self, definition: str):
@@ -48,20 +52,21 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        self.code = "H" if self.kind is np.uint16 else "I"
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array, end_id: int) -> Iterator[bytes]:
         """Packed ids of each text, with the end id."""
         end = np.array([end_id], self.kind).tobytes()
         for start, stop in text_slices(texts):
-            split = [(t.as_py() or "").encode().split() for t in texts.slice(start, stop - start)]
+            split = [_STEM_END.sub(b" ", (t.as_py() or "").encode().lower()).split()
+                     for t in texts.slice(start, stop - start)]
             if len(self.known) > KNOWN_WORDS:
                 self.known.clear()
             new = list(set().union(*split).difference(self.known))
             found = self.tokenizer.encode_batch_fast([w.decode() for w in new],
                                                      add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, self.kind).tobytes())
-                              for w, e in zip(new, found))
+            self.known.update((w, array(self.code, e.ids).tobytes()) for w, e in zip(new, found))
             for words in split:
                 yield b"".join(map(self.known.__getitem__, words)) + end
 
