@@ -17,7 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepath.plans import reports, rule_jobs, runs
+from carepath.plans import community_health, reports, rule_jobs, runs
 from carepath.sources import scan
 from carepath.streaming import refresh as streaming
 
@@ -85,6 +85,8 @@ JOBS: dict[str, Job] = {
     "legacy_copy_count": rule_jobs.legacy_copy_count,
     "legacy_days_between": rule_jobs.legacy_days_between,
     "legacy_program": runs.legacy_program,
+    # a site's own program
+    "custom_program": community_health.custom_program,
     # writing runs
     "upsert_values": runs.upsert_values,
     "legacy_upsert": runs.legacy_upsert,
@@ -95,6 +97,8 @@ JOBS: dict[str, Job] = {
     "incremental_run": runs.incremental_run,
     "backfill_once": runs.backfill_once,
     "backfill_then_refresh": runs.backfill_then_refresh,
+    "missed_edits_refresh": runs.missed_edits_refresh,
+    "outcome_report": reports.outcome_report,
     # streaming
     "change_feed_enrollments": streaming.change_feed_enrollments,
     "streaming_refresh": streaming.streaming_refresh,

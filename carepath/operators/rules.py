@@ -20,7 +20,7 @@ one projection over the case rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
@@ -76,7 +76,8 @@ class Agg:
                     newest stamp (``newest``)
       ``match``     number of ``code`` cells in ``stages`` whose value equals
                     ``literal`` exactly (any cell when ``literal`` is None),
-                    and the newest stamp among them
+                    and the newest stamp among them; ``normalise``, a
+                    function of the value column, is applied before comparing
       ``int_sum``   integer sum of ``code`` values, the newest cell stamp and
                     the number of values that are not integers (``bad``)
       ``dec_max``   numeric maximum of ``code`` values and ``bad``
@@ -87,10 +88,13 @@ class Agg:
     stages: tuple[str, ...]
     code: str | None = None
     literal: str | None = None
+    normalise: Callable[[Column], Column] | None = None
 
     @property
     def name(self) -> str:
         parts = [self.kind, "-".join(self.stages), self.code or "", self.literal or "*"]
+        if self.normalise is not None:
+            parts.append(self.normalise.__name__)
         return "agg_" + "_".join(_clean(p) for p in parts)
 
 

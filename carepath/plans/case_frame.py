@@ -148,7 +148,8 @@ def _agg_exprs(needs: Needs, res: Resolved) -> list[Column]:
         cond = (kind == 1) & in_stages & (de == did) if did is not None else F.lit(False)
         if a.kind == "match":
             if a.literal is not None:
-                cond = cond & (value == F.lit(a.literal))
+                compared = a.normalise(value) if a.normalise is not None else value
+                cond = cond & (compared == F.lit(a.literal))
             exprs.append(F.struct(F.count(F.when(cond, 1)).alias("count"),
                                   F.max(F.when(cond, cell.getField("lastupdated"))).alias("newest"))
                          .alias(a.name))

@@ -446,3 +446,22 @@ def number_events_report(spark: SparkSession, root: str) -> DataFrame:
                    ctx.elements([MH.CONSULTATION_NUMBER]))
     ranked = numbered_events(ctx.tracker, res, ctx.ids.consultation)
     return number_changes(ranked, ctx.element(MH.CONSULTATION_NUMBER))
+
+
+def outcome_report(spark: SparkSession, root: str) -> DataFrame:
+    """Closed cases by closing month and condition at exit, with mean length and visits.
+
+    Each case counts once, by its first live closure, with the results stored there.
+    """
+    ctx = open_context(spark, root)
+    closures = EV.pick_events(
+        live(ctx, ctx.closure).join(program_enrollments(ctx.tracker, ctx.program_id), PI, "left_semi"),
+        "first").select(PSI, F.trunc("executiondate", "month").alias("month"))
+    ids = ctx.elements([MH.CONDITION_AT_EXIT, MH.LENGTH_OF_INTERVENTION, MH.CONSULTATIONS])
+    outcome, length, visits = (F.max(F.when(F.col(DE) == F.lit(de), F.col("value"))) for de in ids.values())
+    results = ctx.tracker.values([de for de in ids.values() if de is not None]).groupBy(PSI).agg(
+        outcome.alias("outcome"), length.alias("days"), visits.alias("visits"))
+    return closures.join(results, PSI, "left").groupBy("month", "outcome").agg(
+        F.count(F.lit(1)).alias("cases"),
+        F.avg(strict_decimal("days", "length of intervention").cast("double")).alias("mean_days"),
+        F.avg(strict_decimal("visits", "consultations").cast("double")).alias("mean_consultations"))

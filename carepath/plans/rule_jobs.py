@@ -18,7 +18,7 @@ from carepath.plans.case_frame import program_enrollments
 from carepath.plans.context import JobContext, open_context
 from carepath.plans.program import Program, evaluate
 from carepath.plans.reports import CHILD_ITEM_NINE, CHILD_ITEMS_SUMMED
-from carepath.sources.tracker import PI, PSI
+from carepath.sources.tracker import PI, PSI, Tracker
 
 
 def program_of(ctx: JobContext) -> Program:
@@ -180,20 +180,16 @@ def legacy_days_between(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-def legacy_program_changes(ctx: JobContext) -> DataFrame:
+def legacy_program_changes(ctx: JobContext, t: Tracker) -> DataFrame:
     """Change set of the archived program: diagnosis copy, two counts, length.
 
-    It fails, like the archived length rule, when a closed case has several
-    first visits or closures.
+    ``t`` holds the archived site's events and values; its cases are those with
+    events of the program's stages.  It fails, like the archived length rule, when
+    a closed case has several first visits or closures.
     """
-    t = ctx.tracker
-    enrollments = program_enrollments(t, ctx.program_id)
-    fv = t.events([ctx.first_visit]).select(PSI, PI, "executiondate") \
-        .join(enrollments, PI, "left_semi")
-    cl = t.events([ctx.closure]).select(PSI, PI, "executiondate") \
-        .join(enrollments, PI, "left_semi")
-    counted = t.events([ctx.consultation, ctx.first_visit]).select(PI, "programstageid") \
-        .join(enrollments, PI, "left_semi")
+    fv = t.events([ctx.first_visit]).select(PSI, PI, "executiondate")
+    cl = t.events([ctx.closure]).select(PSI, PI, "executiondate")
+    counted = t.events([ctx.consultation, ctx.first_visit]).select(PI, "programstageid")
     dx = ctx.element(MH.DIAGNOSIS)
     counts = {ctx.element(MH.FOLLOWUPS): [ctx.consultation],
               ctx.element(MH.CONSULTATIONS): [ctx.consultation, ctx.first_visit]}

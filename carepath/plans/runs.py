@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepath.functions.stamps import DEFAULT_MARK
+from carepath.functions.stamps import DEFAULT_MARK, ts_literal
 from carepath.operators.merge import (
     applied_cells,
     change_audit as audit_of,
@@ -31,6 +31,7 @@ from carepath.operators.merge import (
     touch_events as apply_touches,
 )
 from carepath.plans import mental_health as MH
+from carepath.plans.case_frame import program_enrollments
 from carepath.plans.context import JobContext, open_context
 from carepath.plans.program import Program, evaluate
 from carepath.plans.reports import changed_since, mark_value
@@ -38,12 +39,15 @@ from carepath.plans.rule_jobs import child_score_for, legacy_program_changes
 from carepath.plans.store import DERIVED, RAISED, TableStore
 from carepath.session import job_store_dir
 from carepath.sources.schemas import CHANGE_SET, RULE_RUNS, RULE_SETTINGS
-from carepath.sources.tracker import DE, PI, PSI, Tracker
+from carepath.sources.tracker import DE, PI, PSI, Tracker, read_table, table_path
 
 # Name of the marker that records the one-off score correction as done.
 BACKFILL_MARKER = "MHOS_correction"
 BACKFILL_MARKER_VALUE = "Done"
 
+# Value table of a site that still runs the archived rules.
+ARCHIVED_VALUES = "archived_value"
+
 
 @dataclass
 class RunResult:
@@ -240,17 +244,56 @@ def change_audit(spark: SparkSession, root: str) -> DataFrame:
     return audit_of(changes, ctx.tracker.values(), ctx.tracker.dataelement)
 
 
-
 def legacy_program(spark: SparkSession, root: str) -> DataFrame:
-    """Archived full refresh: four rules, merged values-only with stamps kept.
+    """Archived four-rule refresh of an older site's events and values.
 
-    Returns the change set.  Fails on extracts where a closed case has several
-    first visits or closures, as the archived length rule did.
+    Reads ``archived_event`` and ``archived_value``, writes the merged value table
+    and returns each written cell as it stands after the merge.  Stored cells take
+    only the new value, and nothing is deleted.  Fails, before anything is published,
+    if a closed case has several first visits or closures.
     """
     store, ctx = _job_store(spark, root, "legacy_program")
-    changes = _read_back(store, "changes", legacy_program_changes(ctx))
-    merged = merge_values(ctx.tracker.values(), changes, keep_stamps=True)
-    path = store.write_version("trackedentitydatavalue", merged.values)
-    store.commit({"trackedentitydatavalue": path}, {"job": "legacy_program",
-                                                    "run_ts": ctx.run_ts_text})
-    return changes
+    stored = store.latest()["tables"].get(ARCHIVED_VALUES, table_path(root, ARCHIVED_VALUES))
+    archive = ctx.tracker.with_tables(
+        programstageinstance=read_table(spark, table_path(root, "archived_event"), "programstageinstance"),
+        trackedentitydatavalue=read_table(spark, stored, "trackedentitydatavalue"))
+    changes = _read_back(store, "changes", legacy_program_changes(ctx, archive))
+    merged = merge_values(archive.values(), changes, keep_stamps=True)
+    path = store.write_version(ARCHIVED_VALUES, merged.values)
+    applied = _read_back(store, "applied", merged.applied)
+    store.commit({ARCHIVED_VALUES: path}, {"job": "legacy_program", "run_ts": ctx.run_ts_text})
+    return applied
+
+
+# ------------------------------------------------------- edits without a stamp
+def missed_edits(ctx: JobContext, mark) -> DataFrame:
+    """Cases that no incremental run picks up although a value was edited since.
+
+    An edit that leaves its event's stamp alone is invisible to a run that looks for
+    events stamped after ``mark``.  Returns, per case without such an event, the number
+    of live cells newer than all of the case's events and their newest stamp.
+    """
+    t = ctx.tracker
+    quiet = (t.programstageinstance.groupBy(PI).agg(F.max("lastupdated").alias("newest_event"))
+             .where(F.col("newest_event") <= ts_literal(mark))
+             .join(program_enrollments(t, ctx.program_id), PI, "left_semi"))
+    events = t.events(live=True).select(PSI, PI).join(quiet, PI)
+    # Copies are collapsed after the filter, when few cells are left.
+    return (t.trackedentitydatavalue.select(PSI, DE, "lastupdated").join(events, PSI)
+            .where("lastupdated > newest_event").select(PI, PSI, DE, "lastupdated").distinct()
+            .groupBy(PI).agg(F.count(F.lit(1)).alias("cells"), F.max("lastupdated").alias("newest")))
+
+
+def missed_edits_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Recompute the cases whose newest value edit never raised an event stamp.
+
+    The run is not logged: the mark must stay where it is for the incremental runs.
+    """
+    store, ctx = _job_store(spark, root, "missed_edits_refresh")
+    found = _read_back(store, "missed-edits", missed_edits(ctx, mark_value(ctx.tracker)))
+    program = MH.mental_health_program(ctx.ids)
+    changes = _read_back(store, "missed-edits-changes",
+                         evaluate(ctx.tracker, program, ctx.run_ts, scope=found))
+    store.commit(apply_change_set(store, ctx.tracker, changes),
+                 {"job": "missed_edits_refresh", "run_ts": ctx.run_ts_text})
+    return found

@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ["program", "programstage", "dataelement", "programinstance", "programstageinstance",
-          "trackedentitydatavalue", "rule_runs", "rule_settings"]
+          "trackedentitydatavalue", "rule_runs", "rule_settings", "archived_event", "archived_value"]
 
 
 def data_dir() -> Path:
