@@ -48,15 +48,27 @@ def count_events(events: DataFrame, group: str = PI) -> DataFrame:
                                      F.max("lastupdated").alias("newest"))
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str = PI, how: str = "inner") -> DataFrame:
+    """Join a table in which some keys are very frequent to one that has a row per key.
+
+    Adaptive execution splits a frequent key over several tasks only if both sides of
+    the join come straight from a shuffle.  A side that was just grouped or deduplicated
+    on the same key does not.  The key's hash as a second join column makes Spark shuffle
+    that side, which is small, once more.
+    """
+    tag = F.hash(key).alias("key_hash")
+    return rows.select("*", tag).join(groups.select("*", tag), [key, "key_hash"], how).drop("key_hash")
+
+
 def newest_in_group(events: DataFrame, group: str = PI, name: str = "case_newest") -> DataFrame:
     """Attach to each event the newest stamp of all events of its group.
 
     Computed as a grouped maximum joined back on the group key instead of an
     unordered window, so the group's rows are never sorted in one task; the
-    join of a hot group is split by adaptive execution.
+    join splits a hot group (see :func:`join_groups`).
     """
     newest = events.groupBy(group).agg(F.max("lastupdated").alias(name))
-    return events.join(newest, group, "inner")
+    return join_groups(events, newest, group)
 
 
 def number_events(events: DataFrame, group: str = PI,

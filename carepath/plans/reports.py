@@ -110,7 +110,7 @@ def event_enrollment(spark: SparkSession, root: str) -> DataFrame:
     """Each event's enrollment and that enrollment's program."""
     t = Tracker.load(spark, root)
     ev = t.events().select(PSI, PI)
-    return ev.join(t.enrollments().select(PI, "programid"), PI, "left") \
+    return EV.join_groups(ev, t.enrollments().select(PI, "programid"), how="left") \
         .select(PSI, PI, "programid")
 
 
@@ -169,8 +169,7 @@ def join_event_values(spark: SparkSession, root: str) -> DataFrame:
     t = ctx.tracker
     ev = t.events().select(PSI, PI, "programstageid", "executiondate", "deleted")
     elements = t.dataelement.dropDuplicates([DE]).select(DE, "code")
-    return (t.values().join(ev, PSI, "inner")
-            .join(program_enrollments(t, ctx.program_id), PI, "inner")
+    return (EV.join_groups(t.values().join(ev, PSI, "inner"), program_enrollments(t, ctx.program_id))
             .join(elements, DE, "inner")
             .select(PI, PSI, "programstageid", "executiondate", "deleted", DE, "code",
                     "value", "lastupdated"))
