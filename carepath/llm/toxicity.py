@@ -142,7 +142,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame,
 
     At most ``rows_per_class`` labelled documents of each class are read; a
     quarter of them sets how evidence turns into a probability and the rest
-    gives the counts.  Continuation counts come from all documents.  With
+    gives the counts.  Continuation counts come from all documents.  Scores
+    follow the share of toxic ones among all labels, however many are read.  With
     labels of one class only, every text gets that class's probability.
     """
     sample = labelled_sample(documents, labels, "toxic", [0, 1], rows_per_class)
@@ -174,12 +175,13 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame,
     held_rows = (sample.where(held).select("text", F.col("label").cast("double"))
                  .mapInArrow(examples, "best double, two double, label double").toArrow())
     truth = held_rows["label"].to_numpy()
+    known = labels.where("toxic in (0, 1)").agg(F.avg("toxic")).first()[0] or 0.0
     if len(np.unique(truth)) < 2:
-        known = labels.where("toxic in (0, 1)").agg(F.avg("toxic")).first()[0] or 0.0
         model.intercept = float(np.log((known + 1e-4) / (1 - known + 1e-4)))
         return model
     evidence = np.column_stack([held_rows["best"].to_numpy(), held_rows["two"].to_numpy()])
     model.weights, model.intercept = fit_logistic(evidence, truth, l2=1e-4, steps=3000)
+    model.intercept += float(np.log(known / (1 - known)) - np.log(truth.sum() / (1 - truth).sum()))
     return model
 
 

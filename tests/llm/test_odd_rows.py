@@ -102,6 +102,18 @@ def test_scores_stay_between_zero_and_one(spark, documents, known):
         assert all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_toxicity_keeps_the_share_of_toxic_labels_in_a_smaller_sample(spark):
+    # Made-up texts: "zorgle" stands for an insult, and every other toxic label is on a text without it.
+    words = "the river runs past old stone houses on every quiet morning".split()
+    texts = [(k, " ".join(["zorgle"] * (k % 18 == 0) + words[k % 7:] + words[:k % 7])) for k in range(1800)]
+    texts = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 9 == 0)) for k in range(1800)], "doc_id long, toxic int")
+    plain = texts.where("doc_id % 18 != 0")
+    means = [toxicity.score_toxicity(plain, toxicity.fit_toxicity(texts, labels, rows))
+             .agg({"score": "avg"}).first()[0] for rows in (5000, 200)]
+    assert means == pytest.approx([1 / 17, 1 / 17], abs=0.03)
+
+
 def test_languages(documents):
     model = language.fit_languages(documents, documents.select("doc_id", "lang"))
     for doc, row in collected(language.identify_languages(documents, model)).items():
