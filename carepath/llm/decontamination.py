@@ -1,6 +1,8 @@
 """Find passages of test items in documents, also edited ones.
 
-Runs of three words that are unlikely to occur by chance are an item's seeds.
+Runs of three words that are unlikely to occur by chance are an item's seeds, and
+so is the rarest of every few runs, however common: the words of an item that
+many documents contain are frequent for that reason.
 Documents that contain a seed are aligned with its item around it by the
 Smith-Waterman algorithm over words, which rewards matches and forgives
 replaced, added and missing words.  The score is the alignment's part of a
@@ -25,13 +27,15 @@ from carepath.llm.scratch import read_table, saved
 from carepath.llm.words import Words, split_words, text_slices, word_grams
 
 SEED_WORDS = 3
+SEED_SPREAD = 4
 FILTER_BITS = 1 << 24
 
 
 @dataclass(frozen=True)
 class Settings:
     """``seed_chance`` bounds the product of a seed's word frequencies: how often it
-    occurs by chance at a given place.  ``least_score`` is the part of a perfect
+    occurs by chance at a given place.  The rarest of each SEED_SPREAD runs is a
+    seed whatever its chance.  ``least_score`` is the part of a perfect
     alignment from which a document counts as containing the item.
     """
 
@@ -92,7 +96,10 @@ def _word_rates(documents: DataFrame, wanted: _Filter) -> DataFrame:
 
 
 def _seeds(items: DataFrame, rates: DataFrame, chance: float) -> DataFrame:
-    """(gram, item_id) of the items' runs of words that hardly occur by chance."""
+    """(gram, item_id) of the items' runs of words that hardly occur by chance, and the rarest others.
+
+    A run with a word that no document has can't be found, so it doesn't count as the rarest.
+    """
     places = (items.select("item_id", F.posexplode("words").alias("at", "word"))
               .join(rates, "word", "left").fillna(0.0, ["rate"])
               .groupBy("item_id").agg(F.sort_array(F.collect_list(F.struct("at", "word", "rate")))
@@ -107,7 +114,10 @@ def _seeds(items: DataFrame, rates: DataFrame, chance: float) -> DataFrame:
                 by_chance = np.ones(len(grams))
                 for k in range(SEED_WORDS):
                     by_chance *= rate[k:k + len(grams)]
-                grams = np.unique(grams[by_chance <= chance]).view(np.int64)
+                seeds, present = by_chance <= chance, np.where(by_chance > 0, by_chance, np.inf)
+                for k in range(0, len(grams), SEED_SPREAD):
+                    seeds[k + present[k:k + SEED_SPREAD].argmin()] = True
+                grams = np.unique(grams[seeds]).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(grams), pa.array([row["item_id"]] * len(grams), pa.int64())],
                     names=["gram", "item_id"])

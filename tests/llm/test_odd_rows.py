@@ -124,12 +124,24 @@ def test_edited_passage_is_found(spark, documents):
     edited = PASSAGE.replace("word7 ", "changed ").replace("word21 ", "")
     items = spark.createDataFrame([(1, edited), (2, None), (3, "two words"), (4, "none of this occurs")],
                                   "item_id long, text string")
-    settings = decontamination.Settings(seed_chance=1.0)
     found = {(r.doc_id, r.item_id) for r in
-             decontamination.contaminated_documents(documents, items, settings).collect()}
+             decontamination.contaminated_documents(documents, items).collect()}
     assert found == ({(1, 1), (5, 1), (6, 1)} if documents.count() else set())
 
 
+def test_item_in_a_third_of_all_documents_is_found(spark):
+    item = "seven brown foxes carried their winter apples over a frozen lake before the long night began".split()
+    other = "we walk to town and buy bread with milk for all our friends who stay at home".split()
+    texts = {k: other[k:] + (item if k % 3 == 0 else []) + other[:k] for k in range(9)}
+    texts[9] = other + item[:9]
+    texts[10] = item[7:] + other
+    documents = spark.createDataFrame([(k, " ".join(t)) for k, t in texts.items()], "doc_id long, text string")
+    edited = ["unknown" if k % 5 == 4 else word for k, word in enumerate(item)]
+    items = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(edited))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.contaminated_documents(documents, items).collect()}
+    assert found == {(0, 1), (3, 1), (6, 1), (9, 1), (10, 1), (0, 2), (3, 2), (6, 2)}
+
+
 def test_nearest_vectors(spark):
     nan, schema = float("nan"), "vec_id long, embedding array<float>"
     rows = [(k, [float(k), 1.0, 0.0]) for k in range(30)] + [
