@@ -13,6 +13,10 @@ smallest hash among its runs of four words: equal windows have equal anchors.
    shard builds an FM-index of its distinct stretches and streams their windows
    through it; the smallest document among a window's occurrences decides.
    Further copies of a whole stretch need no search.
+   A line that many documents share in different surroundings would make one
+   index grow with the corpus.  Where the stretches around an anchor have more
+   words than a shard takes, their windows are dealt out one by one instead, by a
+   hash of all their words, and the smallest document with equal hashes decides.
 3. Found windows go back to their documents.
 
 Words are runs of characters other than ASCII white space, and case matters.
@@ -24,6 +28,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,6 +56,8 @@ def window_anchors(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _anchors(size: int):
+    """Each document's anchors, and how many words an index of the text around them takes."""
+
     def find(batches):
         for batch in batches:
             ids = batch.column(0).to_numpy()
@@ -59,27 +66,37 @@ def _anchors(size: int):
                 anchors, at = window_anchors(words, size)
                 rows = words.rows[at]
                 new = np.append(True, (anchors[1:] != anchors[:-1]) | (rows[1:] != rows[:-1]))[:len(rows)]
-                pairs = np.unique(np.column_stack([rows[new], anchors[new]]), axis=0)
+                pairs, where = np.unique(np.column_stack([rows[new], anchors[new]]), axis=0,
+                                         return_inverse=True)
+                taken = np.diff(np.append(np.flatnonzero(new), len(rows))) + size
+                taken = np.bincount(where.ravel(), taken, len(pairs)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(pairs[:, 1]), pa.array(ids[start + pairs[:, 0]])],
-                    names=["anchor", "doc_id"])
+                    [pa.array(pairs[:, 1]), pa.array(ids[start + pairs[:, 0]]), pa.array(taken)],
+                    names=["anchor", "doc_id", "words"])
 
     return find
 
 
 def _stretches(size: int):
-    """Text around each repeated anchor: anchor, stretch, doc_id, start (its first word)."""
+    """Text around each repeated anchor: anchor, window, stretch, doc_id, start (its first word).
+
+    Crowded anchors have a row for each window, with its hash in place of the text.
+    """
+    names = ["anchor", "window", "stretch", "doc_id", "start"]
 
     def cut(batches):
         for batch in batches:
             for start, stop in text_slices(batch.column(1), 1 << 18):
                 words = split_words(batch.column(1).slice(start, stop - start))
                 anchors, at = window_anchors(words, size)
-                rows, wanted = words.rows[at], np.zeros(len(at), bool)
+                rows, wanted, single = words.rows[at], np.zeros(len(at), bool), np.zeros(len(at), bool)
                 cuts = np.searchsorted(rows, np.arange(stop - start + 1))
                 for row in range(stop - start):
                     own = slice(cuts[row], cuts[row + 1])
                     wanted[own] = np.isin(anchors[own], batch.column(2)[start + row].values.to_numpy())
+                    crowded = batch.column(3)[start + row].values
+                    if len(crowded):
+                        single[own] = np.isin(anchors[own], crowded.to_numpy())
                 heads = np.flatnonzero(np.append(True, (anchors[1:] != anchors[:-1])
                                                  | (rows[1:] != rows[:-1]))[:len(rows)])
                 tails = np.append(heads[1:], len(rows)) - 1
@@ -90,10 +107,18 @@ def _stretches(size: int):
                          zip(words.starts[at[heads]], words.ends[at[tails] + size - 1])]
                 owners = rows[heads]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchors[heads]), pa.array(texts, pa.binary()).cast(pa.string()),
+                    [pa.array(anchors[heads]), pa.nulls(len(heads), pa.int64()),
+                     pa.array(texts, pa.binary()).cast(pa.string()),
                      batch.column(0).take(pa.array(owners + start)),
-                     pa.array((at[heads] - words.first[owners]).astype(np.int32))],
-                    names=["anchor", "stretch", "doc_id", "start"])
+                     pa.array((at[heads] - words.first[owners]).astype(np.int32))], names=names)
+                if single.any():
+                    owners = rows[single]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(anchors[single]),
+                         pa.array(word_grams(words, size)[0][single].view(np.int64)),
+                         pa.nulls(len(owners), pa.string()),
+                         batch.column(0).take(pa.array(owners + start)),
+                         pa.array((at[single] - words.first[owners]).astype(np.int32))], names=names)
 
     return cut
 
@@ -153,6 +178,16 @@ class _Shard:
         return found
 
 
+def later_windows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows (anchor, window, doc_id, start) whose window a smaller document has; input is sorted.
+
+    Also returns the first row of the last window, to be put before the rows that follow.
+    """
+    new = np.append(True, (rows[1:, :2] != rows[:-1, :2]).any(axis=1))[:len(rows)]
+    first = np.flatnonzero(new)[np.cumsum(new) - 1]
+    return rows[rows[:, 2] > rows[first, 2]], rows[first[-1:]]
+
+
 def _search(size: int):
     def batch_of(found):
         columns = list(zip(*found)) or [[], [], []]
@@ -161,10 +196,18 @@ def _search(size: int):
             names=["doc_id", "first", "end"])
 
     def search(batches):
-        shard, last = _Shard(size), None
+        shard, last, before = _Shard(size), None, np.empty((0, 4), np.int64)
         for batch in batches:
-            found = []
-            for anchor, *rest in zip(*(c.to_pylist() for c in batch.columns)):
+            single = pc.is_valid(batch.column(1))
+            windows = batch.filter(single)
+            later, before = later_windows(np.concatenate([before, np.column_stack(
+                [windows.column(k).to_numpy().astype(np.int64) for k in (0, 1, 3, 4)])]))
+            starts = later[:, 3].astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(later[:, 2]), pa.array(starts), pa.array(starts + np.int32(size))],
+                names=["doc_id", "first", "end"])
+            found, stretches = [], batch.filter(pc.invert(single))
+            for anchor, *rest in zip(*(stretches.column(k).to_pylist() for k in (0, 2, 3, 4))):
                 if anchor != last and shard.words > SHARD_WORDS:
                     found += shard.finds()
                     shard.clear()
@@ -178,18 +221,27 @@ def _search(size: int):
     return search
 
 
-def repeated_ranges(documents: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
-    """(doc_id, ranges): word ranges (first, end) that occur in documents with smaller ids."""
+def shared_stretches(documents: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
+    """(anchor, window, stretch, doc_id, start) around anchors that several documents have."""
     whole = documents.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long"), "text")
     same = Window.partitionBy("anchor")
-    shared = (whole.mapInArrow(_anchors(size), "anchor long, doc_id long")
+    crowded = F.col("taken") > SHARD_WORDS
+    shared = (whole.mapInArrow(_anchors(size), "anchor long, doc_id long, words long")
               .withColumn("low", F.min("doc_id").over(same))
-              .withColumn("high", F.max("doc_id").over(same)).where("low < high")
-              .groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")))
-    found = (whole.join(saved(shared, "anchors"), "doc_id").select("doc_id", "text", "anchors")
-             .mapInArrow(_stretches(size), "anchor long, stretch string, doc_id long, start int")
-             .repartition("anchor").sortWithinPartitions("anchor", "stretch", "doc_id")
+              .withColumn("high", F.max("doc_id").over(same))
+              .withColumn("taken", F.sum("words").over(same)).where("low < high")
+              .groupBy("doc_id").agg(F.collect_list(F.when(~crowded, F.col("anchor"))).alias("anchors"),
+                                     F.collect_list(F.when(crowded, F.col("anchor"))).alias("crowded")))
+    return (whole.join(saved(shared, "anchors"), "doc_id").select("doc_id", "text", "anchors", "crowded")
+            .mapInArrow(_stretches(size),
+                        "anchor long, window long, stretch string, doc_id long, start int"))
+
+
+def repeated_ranges(documents: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
+    """(doc_id, ranges): word ranges (first, end) that occur in documents with smaller ids."""
+    found = (shared_stretches(documents, size).repartition("anchor", "window")
+             .sortWithinPartitions("anchor", "window", "stretch", "doc_id")
              .mapInArrow(_search(size), "doc_id long, first int, end int"))
     return saved(found.groupBy("doc_id")
                  .agg(F.collect_list(F.struct("first", "end")).alias("ranges")), "ranges")

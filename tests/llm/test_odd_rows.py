@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import os
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from carepath.llm import (
     byte_bpe,
@@ -19,6 +21,7 @@ from carepath.llm import (
     token_files,
     toxicity,
 )
+from carepath.llm.words import split_words, word_grams
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, anchor string"
 PASSAGE = " ".join(f"word{k}" for k in range(40))
@@ -48,16 +51,35 @@ def test_near_duplicates(documents):
         assert [found[k].n_shingles for k in (2, 3, 4, 10)] == [0, 0, 0, 1]
 
 
-def test_repeated_passages_equal_brute_force(documents):
+def check_repeats_by_brute_force(documents, texts):
     found, first = collected(repeated_passages.without_repeats(documents)), {}
     for doc, row in sorted(found.items()):
-        words = (TEXTS[doc] or "").encode().split()
+        words = (texts[doc] or "").encode().split()
         gone = set()
         for k in range(len(words) - 12):
             if first.setdefault(tuple(words[k:k + 13]), doc) < doc:
                 gone |= set(range(k, k + 13))
         kept = b" ".join(w for k, w in enumerate(words) if k not in gone).decode()
         assert (row.n_words, row.n_removed, row.text) == (len(words), len(gone), kept)
+    return found
+
+
+def test_repeated_passages_equal_brute_force(documents):
+    check_repeats_by_brute_force(documents, TEXTS)
+
+
+def test_line_in_many_surroundings_keeps_indexes_small(spark):
+    lines = pa.array([f"all rights reserved {k}" for k in range(2000)])
+    line = lines[int(word_grams(split_words(lines), 4)[0].argmin())].as_py()
+    texts = {k: " ".join([*(f"a{k % 12000 * j % 9973}" for j in range(1, 12)), line,
+                          *(f"b{k * j % 9967}" for j in range(1, 12))]) for k in range(16000)}
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(8)
+    largest = (repeated_passages.shared_stretches(documents).where("stretch is not null")
+               .select("anchor", "stretch").distinct().groupBy("anchor")
+               .agg(F.sum(F.size(F.split("stretch", " ")) + 1).alias("words")).agg(F.max("words")).first()[0])
+    assert (largest or 0) <= repeated_passages.SHARD_WORDS
+    found = check_repeats_by_brute_force(documents, texts)
+    assert sum(r.n_removed > 0 for r in found.values()) >= 4000
 
 
 def test_byte_bpe_round_trip(documents):
