@@ -4,41 +4,30 @@ A document's set holds its distinct word shingles.  Two documents are linked if
 the Jaccard similarity of their sets reaches a threshold; linked documents,
 directly or through others, form a group.
 
-1. Each document gets MinHash samples of its set.  Four samples together make a
-   band; documents that agree on a band are candidates.  The samples are also
-   folded into an odd sketch: a small bitmap in which each sample flips one bit.
-   The population count of two sketches' XOR estimates their similarity.
-2. Documents with equal sets are represented by one of them.
-3. Within a band bucket every document is first compared with the bucket's
-   centre, the member that shares the most buckets with others, so a group of n
-   copies needs about n comparisons.  Only buckets that still hold several
-   groups after that have their remaining pairs compared between members of
-   different groups.  Sketches, set sizes and the triangle inequality over the
-   known distances to a common centre rule most of those pairs out.
-4. Pairs that are left are confirmed on their full sets.
-
-Texts are read whole, null texts are empty, and documents without words are
-linked with nothing.  Rows with a null id are ignored; rows that repeat an id
-count as one document whose text is the smallest one.
+Each document gets MinHash samples of its set.  Some samples together make a
+band; documents that agree on a band are candidates.  The samples are also
+folded into an odd sketch: a small bitmap in which each sample flips one bit.
+The population count of two sketches' XOR estimates their similarity, which
+spares most candidates the comparison of their full sets.
+:mod:`carepath.llm.set_links` does the rest, and says how odd rows are treated.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepath.llm.components import connected_components
-from carepath.llm.scratch import read_table, saved
-from carepath.llm.words import mix, split_words, text_slices, word_grams
+from carepath.llm.scratch import read_table
+from carepath.llm.set_links import differing_bits, linked_groups
+from carepath.llm.words import mix
 
 SKETCH_BITS = 4096
+DEVIATIONS = 6
 
 
 @dataclass(frozen=True)
@@ -62,102 +51,44 @@ class Settings:
     def sketch_limit(self) -> int:
         """Most differing sketch bits of a pair that is worth confirming.
 
-        The expected count at the threshold, allowing for 4.5 standard
-        deviations of the sampled similarity.
+        The expected count at the threshold, with six standard deviations for the
+        sampled similarity and for the places that the samples fall on.
         """
-        least = self.threshold_percent / 100
-        least -= 4.5 * math.sqrt(least * (1 - least) / self.samples)
-        apart = 4 * self.samples * (1 - max(0.0, least)) / SKETCH_BITS
-        return math.ceil(SKETCH_BITS / 2 * (1 - math.exp(-apart)))
-
-
-def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
-    """Sorted distinct shingle hashes of each text; a short text is one shingle."""
-    for start, stop in text_slices(texts):
-        words = split_words(texts.slice(start, stop - start), fold_case=True)
-        grams, at = word_grams(words, size)
-        cuts = np.searchsorted(at, words.first)
-        for row, count in enumerate(words.counts):
-            if count >= size:
-                yield np.unique(grams[cuts[row]:cuts[row + 1]])
-            else:
-                own = words.hashes[words.first[row]:words.first[row + 1]]
-                powers = np.arange(1, count + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(count)
-                yield mix(np.sum(own * powers, dtype=np.uint64, keepdims=True)) if count else own
-
-
-def _signatures(settings: Settings):
-    random = np.random.default_rng(7)
-    factors = random.integers(0, 1 << 32, (settings.samples, 1), dtype=np.uint32) | np.uint32(1)
-    banded = settings.bands * settings.samples_per_band
-    band_codes = np.arange(settings.bands, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    sample_codes = np.arange(settings.samples, dtype=np.uint64) << np.uint64(32)
-
-    def sign(batches):
-        for batch in batches:
-            rows = []
-            for doc, shingles in zip(batch.column(0).to_pylist(),
-                                     shingle_sets(batch.column(1), settings.shingle_words)):
-                if not len(shingles):
-                    rows.append((doc, 0, 0, 0, [], []))
-                    continue
-                low = (shingles >> np.uint64(32)).astype(np.uint32)
-                least = reduce(np.minimum, ((factors * low[k:k + 1024]).min(axis=1)
-                                            for k in range(0, len(low), 1024)))
-                least = least.astype(np.uint64)
-                groups = least[:banded].reshape(settings.bands, -1)
-                keys = np.zeros(settings.bands, np.uint64)
-                for k in range(settings.samples_per_band):
-                    keys = mix(keys + groups[:, k] + band_codes)
-                flips = mix(least + sample_codes) % np.uint64(SKETCH_BITS)
-                odd = np.bincount(flips.astype(np.int64), minlength=SKETCH_BITS) % 2
-                sketch = np.packbits(odd.astype(np.uint8)).view(np.int64)
-                rows.append((doc, len(shingles), int(np.sum(shingles).view(np.int64)),
-                             int(np.bitwise_xor.reduce(mix(shingles)).view(np.int64)),
-                             keys.view(np.int64), sketch))
-            columns = list(zip(*rows)) or [[]] * 6
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, _SIGNATURE_TYPES)],
-                names=["doc_id", "n_shingles", "sum", "mixed", "keys", "sketch"])
-
-    return sign
-
-
-_SIGNATURE_TYPES = [pa.int64()] * 4 + [pa.list_(pa.int64())] * 2
-
-
-def _sketch_distance(left: str, right: str) -> Column:
-    bits = [F.bit_count(F.col(left)[k].bitwiseXOR(F.col(right)[k]))
-            for k in range(SKETCH_BITS // 64)]
-    return reduce(lambda a, b: a + b, bits)
-
-
-def _compared(pairs: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
-    """Pairs (a, b) with the similarity of their full shingle sets, and whether it links them."""
-
-    def compare(batches):
-        last = None
-        for batch in batches:
-            a, b = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            heads = [k for k, doc in enumerate(a) if not k or doc != a[k - 1]]
-            own = shingle_sets(batch.column(2).take(pa.array(heads, pa.int64())),
-                               settings.shingle_words)
-            alike, linked = [], []
-            for k, other in enumerate(shingle_sets(batch.column(3), settings.shingle_words)):
-                if not k or a[k] != a[k - 1]:
-                    last = next(own)
-                shared = len(np.intersect1d(last, other, assume_unique=True))
-                union = len(last) + len(other) - shared
-                alike.append(shared / union)
-                linked.append(100 * shared >= settings.threshold_percent * union)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(alike, pa.float64()),
-                 pa.array(linked, pa.bool_())], names=["a", "b", "alike", "linked"])
+        def expected(alike: float) -> float:
+            apart = 4 * self.samples * (1 - alike) / SKETCH_BITS
+            return SKETCH_BITS / 2 * (1 - math.exp(-apart))
 
-    first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    second = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return (pairs.join(second, "b").join(first, "a").select("a", "b", "text_a", "text_b")
-            .mapInArrow(compare, "a long, b long, alike double, linked boolean"))
+        least = self.threshold_percent / 100
+        unlucky = max(0.0, least - DEVIATIONS * math.sqrt(least * (1 - least) / self.samples))
+        sampled = expected(unlucky) - expected(least)
+        share = expected(unlucky) / SKETCH_BITS
+        placed = DEVIATIONS * math.sqrt(SKETCH_BITS * share * (1 - share))
+        return math.ceil(expected(least) + math.hypot(sampled, placed))
+
+    def may_link(self) -> Column:
+        return differing_bits(SKETCH_BITS // 64) <= self.sketch_limit
+
+    def signer(self):
+        random = np.random.default_rng(7)
+        factors = random.integers(0, 1 << 32, (self.samples, 1), dtype=np.uint32) | np.uint32(1)
+        banded = self.bands * self.samples_per_band
+        band_codes = np.arange(self.bands, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        sample_codes = np.arange(self.samples, dtype=np.uint64) << np.uint64(32)
+
+        def sign(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            low = (shingles >> np.uint64(32)).astype(np.uint32)
+            least = reduce(np.minimum, ((factors * low[k:k + 1024]).min(axis=1)
+                                        for k in range(0, len(low), 1024)))
+            least = least.astype(np.uint64)
+            groups = least[:banded].reshape(self.bands, -1)
+            keys = np.zeros(self.bands, np.uint64)
+            for k in range(self.samples_per_band):
+                keys = mix(keys + groups[:, k] + band_codes)
+            flips = mix(least + sample_codes) % np.uint64(SKETCH_BITS)
+            odd = np.bincount(flips.astype(np.int64), minlength=SKETCH_BITS) % 2
+            return keys.view(np.int64), np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+        return sign
 
 
 def near_duplicate_groups(documents: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -165,100 +96,8 @@ def near_duplicate_groups(documents: DataFrame, settings: Settings = Settings())
 
     ``component_id`` is the smallest id of the group; that document is kept.
     """
-    whole = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    signed = saved(whole.mapInArrow(
-        _signatures(settings), "doc_id long, n_shingles long, sum long, mixed long, "
-        "keys array<long>, sketch array<long>"), "signatures")
-    same = ["n_shingles", "sum", "mixed"]
-    unique = saved(signed.where("n_shingles > 0").groupBy(*same)
-                   .agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"),
-                        F.first("sketch").alias("sketch")), "distinct-sets")
-
-    members = unique.select(F.explode("keys").alias("key"), "doc_id")
-    buckets = saved(members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
-    members = saved(members.join(buckets, "key"), "members")
-    ranks = saved(members.groupBy("doc_id").agg(F.sum("n").alias("rank")), "ranks")
-    profiles = saved(unique.join(ranks, "doc_id"), "profiles")
-    texts = saved(whole.join(ranks, "doc_id", "semi")
-                  .groupBy("doc_id").agg(F.min("text").alias("text")), "texts")
-
-    best = F.struct(F.col("rank"), -F.col("doc_id"))
-    centres = saved(members.join(ranks, "doc_id").groupBy("key")
-                    .agg(F.max(best).alias("best")), "centres")
-    stars = (members.join(centres, "key")
-             .select(F.col("doc_id").alias("b"), (-F.col("best.col2")).alias("a"),
-                     F.col("best.rank").alias("rank")).where("a <> b").distinct())
-    stars = (stars.join(_side(profiles, "b"), "b").join(_side(profiles, "a"), "a")
-             .where(_may_link(settings))
-             .groupBy("b").agg(F.max_by("a", F.struct(F.col("rank"), -F.col("a"))).alias("a")))
-    compared = saved(_compared(stars, texts, settings), "compared")
-    links = compared.where("linked").select("a", "b")
-    rest = saved(_remaining_pairs(members, connected_components(links), compared, profiles,
-                                  settings), "pairs")
-    links = links.unionByName(_compared(rest, texts, settings).where("linked").select("a", "b"))
-
-    groups = connected_components(links).select(F.col("node").alias("first"), "component")
-    empty = F.col("n_shingles") == 0
-    firsts = unique.select(*same, F.col("doc_id").alias("first"))
-    return (signed.select("doc_id", *same).join(firsts, same, "left").join(groups, "first", "left")
-            .withColumn("component_id", F.when(empty, F.col("doc_id"))
-                        .otherwise(F.coalesce("component", "first")))
-            .select("doc_id", "n_shingles", "component_id",
-                    (F.col("doc_id") == F.col("component_id")).alias("kept")))
-
-
-def _side(profiles: DataFrame, side: str) -> DataFrame:
-    return profiles.select(F.col("doc_id").alias(side), F.col("sketch").alias(f"sketch_{side}"),
-                           F.col("n_shingles").alias(f"size_{side}"))
-
-
-def _may_link(settings: Settings) -> Column:
-    """Whether set sizes and sketches leave room for a link between sides a and b."""
-    small, large = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
-    return ((100 * small >= settings.threshold_percent * large)
-            & (_sketch_distance("sketch_a", "sketch_b") <= settings.sketch_limit))
-
-
-def _remaining_pairs(members: DataFrame, groups: DataFrame, compared: DataFrame,
-                     profiles: DataFrame, settings: Settings) -> DataFrame:
-    """Pairs of different groups that share a bucket and may be linked.
-
-    Large buckets are cut into blocks and each pair of blocks is compared in its
-    own place; the join's condition decides, so it puts out likely pairs only,
-    each in the first bucket that the two share.  Jaccard distance is a metric:
-    documents whose distances to one centre differ by more than a link's
-    greatest distance can't be linked.
-    """
-    named = saved(members.join(groups.select(F.col("node").alias("doc_id"), "component"),
-                               "doc_id", "left")
-                  .select("key", "n", "doc_id",
-                          F.coalesce("component", "doc_id").alias("component")), "named")
-    mixed = saved(named.groupBy("key").agg(F.min("component").alias("low"),
-                                           F.max("component").alias("high"))
-                  .where("low < high").select("key"), "mixed")
-    blocks = F.ceil(F.col("n") / settings.block).cast("int")
-    centre = compared.select(F.col("b").alias("doc_id"), F.col("a").alias("centre"), "alike")
-    placed = (named.join(mixed, "key").join(profiles, "doc_id").join(centre, "doc_id", "left")
-              .withColumn("own", F.pmod(F.hash("doc_id"), blocks))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))))
-
-    def side(name: str, i: str, j: str) -> DataFrame:
-        columns = {"doc_id": name, "component": f"group_{name}", "sketch": f"sketch_{name}",
-                   "n_shingles": f"size_{name}", "keys": f"keys_{name}",
-                   "centre": f"centre_{name}", "alike": f"alike_{name}"}
-        return placed.select("key", F.col(i).alias("i"), F.col(j).alias("j"),
-                             *(F.col(c).alias(n) for c, n in columns.items()))
-
-    reach = 1 - settings.threshold_percent / 100 + 1e-9
-    apart = F.coalesce((F.col("centre_a") == F.col("centre_b"))
-                       & (F.abs(F.col("alike_a") - F.col("alike_b")) > reach), F.lit(False))
-    known = F.coalesce((F.col("centre_a") == F.col("b")) | (F.col("centre_b") == F.col("a")),
-                       F.lit(False))
-    first_shared = F.array_intersect("keys_a", "keys_b")[0] == F.col("key")
-    return (side("a", "own", "other").join(side("b", "other", "own"), ["key", "i", "j"])
-            .where((F.col("group_a") < F.col("group_b")) & ~known & ~apart
-                   & _may_link(settings) & first_shared)
-            .select("a", "b").distinct())
+    return (linked_groups(documents, settings)
+            .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
