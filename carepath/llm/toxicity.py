@@ -1,15 +1,15 @@
 """Toxicity scores from two class-conditional Kneser-Ney language models.
 
-Both models predict the next byte of a word from the four before it.  Their
+Both models predict the next byte of a word from the seven before it.  Their
 counts come from labelled documents, toxic ones for one model and ordinary ones
 for the other.  Where a class has seen little, both fall back on the same
 continuation counts: in how many different places of the whole corpus a shorter
 run of bytes goes on that way.  So a rare form of an expression is judged by what
 it shares with known ones, and text that neither class knows favours neither.
 
-Each word's two log-likelihoods are compared per byte.  A document's score
-rests on its most telling words, so a long document isn't acquitted by its
-length.
+Log-likelihoods are compared per byte over the whole text, and for each word.  A
+document's score rests on the text's ratio and on those of its most telling words,
+so a long document isn't acquitted by its length.
 """
 
 from __future__ import annotations
@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepath.llm.learning import fit_logistic, fold, labelled_sample, sigmoid
-from carepath.llm.scratch import read_table
-from carepath.llm.words import WordTable, byte_grams, split_words, text_slices
+from carepath.llm.scratch import read_table, saved
+from carepath.llm.words import WordTable, byte_grams, split_words, sums_by_row, text_slices
 
-ORDER = 5
+ORDER = 8
 DISCOUNT = 0.75
 PREDICTED_FROM = 0.3
 
@@ -46,10 +46,11 @@ class ToxicityModel:
     intercept: float
 
     def word_ratios(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """How much likelier each word is in toxic text than in ordinary text."""
         codes, bounds = byte_grams(data, starts, ends, ORDER)
         ratios = _lookup(self.contexts, self.context_ratios, codes >> 8, 0.0)
         ratios = _lookup(self.grams, self.gram_ratios, codes, ratios)
-        return (np.add.reduceat(ratios, bounds[:-1]) / np.diff(bounds))[:, None]
+        return np.add.reduceat(ratios, bounds[:-1])[:, None]
 
 
 def _lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default) -> np.ndarray:
@@ -114,14 +115,16 @@ def _ratios(table: dict[str, np.ndarray]) -> tuple[np.ndarray, ...]:
 
 
 def _evidence(model: ToxicityModel):
-    """For each text: its highest word ratio, and the mean of its two highest."""
+    """For each text: its highest word ratio, the mean of its two highest, and its own per byte."""
     table = WordTable(model.word_ratios, 1)
 
     def measure(texts: pa.Array) -> np.ndarray:
-        found = [np.zeros((0, 2))]
+        found = [np.zeros((0, 3))]
         for words in _words_of(texts):
             ratios, rows = table(words)[:, 0].astype(np.float64), words.rows
-            best = np.zeros((len(words.counts), 2))
+            best = np.zeros((len(words.counts), 3))
+            length = sums_by_row(words.ends - words.starts + 1, words.first)
+            whole = sums_by_row(ratios, words.first) / np.maximum(length, 1)
             filled = words.counts > 0
             if filled.any():
                 best[filled, 0] = np.maximum.reduceat(ratios, words.first[:-1][filled])
@@ -129,7 +132,8 @@ def _evidence(model: ToxicityModel):
                 ratios[top[np.unique(rows[top], return_index=True)[1]]] = -np.inf
                 best[filled, 1] = np.maximum.reduceat(ratios, words.first[:-1][filled])
             best = np.maximum(best, 0)
-            best[:, 1] = best.mean(axis=1)
+            best[:, 1] = best[:, :2].mean(axis=1)
+            best[:, 2] = whole
             found.append(best)
         return np.concatenate(found)
 
@@ -152,7 +156,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame,
               .mapInArrow(_class_counts, "gram long, label int, n long").groupBy("gram")
               .agg(F.sum(F.col("n") * F.col("label")).alias("toxic"),
                    F.sum(F.col("n") * (1 - F.col("label"))).alias("ordinary")))
-    continuations = _continuations(documents)
+    continuations = saved(_continuations(documents), "continuations")
     context = F.shiftright("short", 8).alias("context")
     totals = continuations.groupBy(context).agg(F.sum("before").alias("all_before"))
     short = F.col("gram").bitwiseAND((1 << 8 * (ORDER - 1)) - 1)
@@ -162,24 +166,23 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame,
                      (F.col("before") / F.col("all_before")).alias("shared"))
              .orderBy("gram").toArrow())
     columns = {n: table[n].to_numpy() for n in table.column_names}
-    model = ToxicityModel(*_ratios(columns), np.zeros(2), 0.0)
+    model = ToxicityModel(*_ratios(columns), np.zeros(3), 0.0)
 
     def examples(batches):
         measure = _evidence(model)
         for batch in batches:
             values = measure(batch.column(0))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(values[:, 0]), pa.array(values[:, 1]), batch.column(1)],
-                names=["best", "two", "label"])
+                [*map(pa.array, values.T), batch.column(1)], names=["best", "two", "whole", "label"])
 
     held_rows = (sample.where(held).select("text", F.col("label").cast("double"))
-                 .mapInArrow(examples, "best double, two double, label double").toArrow())
+                 .mapInArrow(examples, "best double, two double, whole double, label double").toArrow())
     truth = held_rows["label"].to_numpy()
     known = labels.where("toxic in (0, 1)").agg(F.avg("toxic")).first()[0] or 0.0
     if len(np.unique(truth)) < 2:
         model.intercept = float(np.log((known + 1e-4) / (1 - known + 1e-4)))
         return model
-    evidence = np.column_stack([held_rows["best"].to_numpy(), held_rows["two"].to_numpy()])
+    evidence = np.column_stack([held_rows[name].to_numpy() for name in ("best", "two", "whole")])
     model.weights, model.intercept = fit_logistic(evidence, truth, l2=1e-4, steps=3000)
     model.intercept += float(np.log(known / (1 - known)) - np.log(truth.sum() / (1 - truth).sum()))
     return model
