@@ -14,7 +14,7 @@ class EliasFano:
     """Non-decreasing integers, split into packed low bits and unary-coded high bits.
 
     The i-th high part is found by selecting the i-th set bit: a count before
-    every 64-byte block leads to the block, and only that block is searched.
+    every 64-byte block leads to the block, and only the blocks asked for are searched.
     """
 
     def __init__(self, count: int, least: int, low_bits: int, low: np.ndarray, high: np.ndarray):
@@ -41,26 +41,23 @@ class EliasFano:
     def __len__(self) -> int:
         return self.count
 
-    def _select(self, index: int) -> int:
-        block = int(np.searchsorted(self.before, index, "right")) - 1
-        bits = np.unpackbits(self.high[block * BLOCK_BYTES:(block + 1) * BLOCK_BYTES])
-        return block * BLOCK_BYTES * 8 + int(np.flatnonzero(bits)[index - self.before[block]])
+    def select(self, first: int, last: int) -> np.ndarray:
+        """The values from one position up to another, read without unpacking the others."""
+        if not 0 <= first <= last <= self.count:
+            raise IndexError((first, last))
+        if first == last:
+            return np.empty(0, np.int64)
+        blocks = np.searchsorted(self.before, [first, last - 1], "right") - 1
+        bits = np.unpackbits(self.high[blocks[0] * BLOCK_BYTES:(blocks[1] + 1) * BLOCK_BYTES])
+        ones = np.flatnonzero(bits)[first - self.before[blocks[0]]:][:last - first]
+        high = ones + blocks[0] * BLOCK_BYTES * 8 - np.arange(first, last)
+        start, end = first * self.low_bits, last * self.low_bits
+        bits = np.unpackbits(self.low[start // 8:(end + 7) // 8])[start % 8:][:end - start]
+        low = bits.reshape(last - first, -1).astype(np.int64) @ (1 << np.arange(self.low_bits, dtype=np.int64))
+        return self.least + (high << self.low_bits) + low
 
     def __getitem__(self, index: int) -> int:
-        """The value at one position, read without unpacking the others."""
-        if not 0 <= index < self.count:
-            raise IndexError(index)
-        first = index * self.low_bits
-        bits = np.unpackbits(self.low[first // 8:(first + self.low_bits + 7) // 8])
-        low = sum(int(b) << k for k, b in enumerate(bits[first % 8:first % 8 + self.low_bits]))
-        return self.least + ((self._select(index) - index) << self.low_bits | low)
-
-    def to_numpy(self) -> np.ndarray:
-        """All values at once."""
-        places = np.flatnonzero(np.unpackbits(self.high))[:self.count]
-        bits = np.unpackbits(self.low)[:self.count * self.low_bits].reshape(self.count, -1)
-        low = bits.astype(np.int64) @ (1 << np.arange(self.low_bits, dtype=np.int64))
-        return self.least + ((places - np.arange(self.count)) << self.low_bits) + low
+        return int(self.select(index, index + 1)[0])
 
     def to_bytes(self) -> bytes:
         return (struct.pack(_HEAD, self.count, self.least, self.low_bits, len(self.low), len(self.high))

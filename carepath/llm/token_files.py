@@ -13,13 +13,12 @@ and run again are in no report, so nobody reads them.
 from __future__ import annotations
 
 import os
-import re
 import struct
 import uuid
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,50 +29,77 @@ from tokenizers import Tokenizer
 
 from carepath.llm.elias_fano import EliasFano
 from carepath.llm.scratch import read_table, saved, shared_folder
-from carepath.llm.words import text_slices
+from carepath.llm.words import Words, split_words, sums_by_row, text_slices
 
 MAGIC = b"TOKENEF1"
 _FOOTER = "<QQQB8s"
-KNOWN_WORDS = 300_000
+READ_DOCUMENTS = 4096
 READ_TOKENS = 1 << 21
-#: Between a letter and a stop, where a word ends anyway.
-_STEM_END = re.compile(rb"(?<=[a-z])(?=[.,])")
 
 
 class WordEncoder:
-    """Encode texts word by word, keeping the ids of recent words.
+    """Encode texts word by word, keeping the ids of words in a table of fixed size.
 
     This equals encoding whole texts for tokenizers that ignore case, drop white
     space and join neither what it separates nor letters and punctuation.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, end_id: int, slots: int = 1 << 20):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
-        self.code = "H" if self.kind is np.uint16 else "I"
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: pa.Array, end_id: int) -> Iterator[bytes]:
-        """Packed ids of each text, with the end id."""
-        end = np.array([end_id], self.kind).tobytes()
+        self.keys = np.zeros(slots, np.uint64)
+        self.places, self.sizes = np.zeros(slots, np.int64), np.zeros(slots, np.int32)
+        #: Ids of the words in the table, after the end id.
+        self.ids = np.array([end_id], self.kind)
+
+    def _drop_unused(self) -> None:
+        """Keep only ids of words that are still in the table."""
+        used = np.flatnonzero(self.sizes)
+        sizes = self.sizes[used]
+        self.ids = np.append(self.ids[:1], self.ids[_ranges(self.places[used], sizes)])
+        self.places[used] = 1 + np.cumsum(sizes) - sizes
+
+    def _learn(self, words: Words, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words; returns where their ids start, and how many they are."""
+        data = words.data.tobytes()
+        texts = [data[a:b].lower().decode() for a, b in zip(words.starts[at], words.ends[at])]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        places = len(self.ids) + np.cumsum(sizes) - sizes
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), self.kind, sizes.sum()))
+        return places, sizes
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids of some texts in a row, each with the end id, and how many each text has."""
         for start, stop in text_slices(texts):
-            split = [_STEM_END.sub(b" ", (t.as_py() or "").encode().lower()).split()
-                     for t in texts.slice(start, stop - start)]
-            if len(self.known) > KNOWN_WORDS:
-                self.known.clear()
-            new = list(set().union(*split).difference(self.known))
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new],
-                                                     add_special_tokens=False)
-            self.known.update((w, array(self.code, e.ids).tobytes()) for w, e in zip(new, found))
-            for words in split:
-                yield b"".join(map(self.known.__getitem__, words)) + end
+            words = split_words(texts.slice(start, stop - start), fold_case=True)
+            if len(self.ids) > 4 * len(self.keys):
+                self._drop_unused()
+            slots = (words.hashes % np.uint64(len(self.keys))).astype(np.int64)
+            places, sizes = self.places[slots], self.sizes[slots].astype(np.int64)
+            missing = np.flatnonzero(self.keys[slots] != words.hashes)
+            if len(missing):
+                new, first, where = np.unique(words.hashes[missing], return_index=True, return_inverse=True)
+                at = missing[first]
+                new_places, new_sizes = self._learn(words, at)
+                places[missing], sizes[missing] = new_places[where], new_sizes[where]
+                self.keys[slots[at]], self.places[slots[at]], self.sizes[slots[at]] = new, new_places, new_sizes
+            ends = words.first[1:]
+            counts = sums_by_row(sizes, words.first) + 1
+            yield self.ids[_ranges(np.insert(places, ends, 0), np.insert(sizes, ends, 1))], counts
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All numbers of ranges in a row, given where each starts and its size."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
 
 
 @lru_cache(maxsize=2)
-def _encoder(definition: str) -> WordEncoder:
-    return WordEncoder(definition)
+def _encoder(definition: str, end_id: int) -> WordEncoder:
+    return WordEncoder(definition, end_id)
 
 
 def write_token_files(documents: DataFrame, tokenizer: str, folder: str,
@@ -88,16 +114,16 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str,
     files.create_dir(root, recursive=True)
 
     def write(batches):
-        encoder, path = _encoder(tokenizer), f"{root}/{uuid.uuid4().hex}.tokens"
+        encoder, path = _encoder(tokenizer, end_id), f"{root}/{uuid.uuid4().hex}.tokens"
         docs, sizes = [], []
         with files.open_output_stream(path) as out:
             for batch in batches:
                 docs.append(batch.column(0).to_numpy())
-                for ids in encoder.encode(batch.column(1), end_id):
+                for ids, counts in encoder.encode(batch.column(1)):
                     out.write(ids)
-                    sizes.append(len(ids))
+                    sizes.append(counts)
             width = np.dtype(encoder.kind).itemsize
-            ends = np.cumsum([0, *sizes], dtype=np.int64) // width
+            ends = np.cumsum(np.concatenate([[0], *sizes]), dtype=np.int64)
             names = np.concatenate(docs) if docs else np.empty(0, np.int64)
             parts = [EliasFano.of(names).to_bytes(), EliasFano.of(ends).to_bytes()]
             out.write(b"".join(parts))
@@ -134,16 +160,21 @@ class TokenFile:
         return np.frombuffer(self.source.read_at((end - start) * width, start * width), self.kind)
 
     def documents(self) -> Iterator[tuple[int, int, np.ndarray]]:
-        """(doc_id, start, ids) of all documents in order, read a few megabytes at a time."""
-        names, bounds = self.doc_ids.to_numpy(), self.bounds.to_numpy()
-        first = 0
-        while first < len(names):
-            last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + READ_TOKENS)) - 1)
-            ids = self._ids(int(bounds[first]), int(bounds[last]))
-            for k in range(first, last):
-                yield (int(names[k]), int(bounds[k]),
-                       ids[bounds[k] - bounds[first]:bounds[k + 1] - bounds[first]])
-            first = last
+        """(doc_id, start, ids) of all documents in order.
+
+        Names and boundaries stay coded, and are selected for some documents at a time;
+        ids are read a few megabytes at a time.
+        """
+        for first in range(0, len(self.doc_ids), READ_DOCUMENTS):
+            last = min(first + READ_DOCUMENTS, len(self.doc_ids))
+            names, bounds = self.doc_ids.select(first, last), self.bounds.select(first, last + 1)
+            k = 0
+            while k < len(names):
+                stop = max(k + 1, int(np.searchsorted(bounds, bounds[k] + READ_TOKENS, "right")) - 1)
+                ids = self._ids(int(bounds[k]), int(bounds[stop]))
+                for name, start, end in zip(names[k:stop], bounds[k:stop], bounds[k + 1:stop + 1]):
+                    yield int(name), int(start), ids[start - bounds[k]:end - bounds[k]]
+                k = stop
 
 
 def read_token_files(written: DataFrame, folder: str) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import zlib
+from array import array
 
 import pyarrow as pa
 import pytest
@@ -100,9 +102,10 @@ def test_token_files_equal_whole_texts(spark, documents, tmp_path):
     found, start = collected(token_files.read_token_files(written, str(tmp_path))), 0
     tokenizer = Tokenizer.from_file(path)
     for doc, row in sorted(found.items()):
-        count = len(tokenizer.encode(TEXTS[doc] or "", add_special_tokens=False).ids) + 1
-        assert (row.start, row.n_tokens) == (start, count)
-        start += count
+        ids = tokenizer.encode(TEXTS[doc] or "", add_special_tokens=False).ids + [1]
+        assert (row.start, row.n_tokens) == (start, len(ids))
+        assert row.ids_crc32 == zlib.crc32(array("I", ids).tobytes())
+        start += len(ids)
 
 
 def test_personal_data(documents):
