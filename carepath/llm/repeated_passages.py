@@ -15,25 +15,24 @@ smallest hash among its runs of four words: equal windows have equal anchors.
    Further copies of a whole stretch need no search.
    A line that many documents share in different surroundings would make one
    index grow with the corpus.  Where the stretches around an anchor have more
-   words than a shard takes, their windows are dealt out one by one instead, by a
-   hash of all their words, and the smallest document with equal hashes decides.
+   words than a shard takes, their windows are joined by a hash of all their words
+   instead, and the smallest document with equal hashes decides.
 3. Found windows go back to their documents.
 
 Words are runs of characters other than ASCII white space, and case matters.
-Null texts have no words.  Ids have to be unique; rows without one are left out.
+Null texts have no words.  Rows that repeat an id count as one document, whose text
+is the smallest one; rows without an id are left out.
 """
 
 from __future__ import annotations
 
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepath.llm.fm_index import FmIndex
-from carepath.llm.scratch import read_table, saved
+from carepath.llm.scratch import one_row_per_id, read_table, saved
 from carepath.llm.words import Words, split_words, text_slices, word_grams
 
 WINDOW_WORDS = 13
@@ -78,25 +77,12 @@ def _anchors(size: int):
 
 
 def _stretches(size: int):
-    """Text around each repeated anchor: anchor, window, stretch, doc_id, start (its first word).
-
-    Crowded anchors have a row for each window, with its hash in place of the text.
-    """
-    names = ["anchor", "window", "stretch", "doc_id", "start"]
+    """Text around each repeated anchor: anchor, stretch, doc_id, start (its first word)."""
 
     def cut(batches):
         for batch in batches:
-            for start, stop in text_slices(batch.column(1), 1 << 18):
-                words = split_words(batch.column(1).slice(start, stop - start))
-                anchors, at = window_anchors(words, size)
-                rows, wanted, single = words.rows[at], np.zeros(len(at), bool), np.zeros(len(at), bool)
-                cuts = np.searchsorted(rows, np.arange(stop - start + 1))
-                for row in range(stop - start):
-                    own = slice(cuts[row], cuts[row + 1])
-                    wanted[own] = np.isin(anchors[own], batch.column(2)[start + row].values.to_numpy())
-                    crowded = batch.column(3)[start + row].values
-                    if len(crowded):
-                        single[own] = np.isin(anchors[own], crowded.to_numpy())
+            for start, words, anchors, at, wanted in _anchored(batch, size):
+                rows = words.rows[at]
                 heads = np.flatnonzero(np.append(True, (anchors[1:] != anchors[:-1])
                                                  | (rows[1:] != rows[:-1]))[:len(rows)])
                 tails = np.append(heads[1:], len(rows)) - 1
@@ -107,37 +93,67 @@ def _stretches(size: int):
                          zip(words.starts[at[heads]], words.ends[at[tails] + size - 1])]
                 owners = rows[heads]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchors[heads]), pa.nulls(len(heads), pa.int64()),
-                     pa.array(texts, pa.binary()).cast(pa.string()),
+                    [pa.array(anchors[heads]), pa.array(texts, pa.binary()).cast(pa.string()),
+                     batch.column(0).take(pa.array(owners + start)),
+                     pa.array((at[heads] - words.first[owners]).astype(np.int32))],
+                    names=["anchor", "stretch", "doc_id", "start"])
+
+    return cut
+
+
+def _windows(size: int):
+    """Hash of every window around the given anchors: window, doc_id, start (its first word)."""
+
+    def cut(batches):
+        for batch in batches:
+            for start, words, _, at, wanted in _anchored(batch, size):
+                owners = words.rows[at][wanted]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(word_grams(words, size)[0][wanted].view(np.int64)),
                      batch.column(0).take(pa.array(owners + start)),
-                     pa.array((at[heads] - words.first[owners]).astype(np.int32))], names=names)
-                if single.any():
-                    owners = rows[single]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(anchors[single]),
-                         pa.array(word_grams(words, size)[0][single].view(np.int64)),
-                         pa.nulls(len(owners), pa.string()),
-                         batch.column(0).take(pa.array(owners + start)),
-                         pa.array((at[single] - words.first[owners]).astype(np.int32))], names=names)
+                     pa.array((at[wanted] - words.first[owners]).astype(np.int32))],
+                    names=["window", "doc_id", "start"])
 
     return cut
 
 
+def _anchored(batch: pa.RecordBatch, size: int):
+    """Slices of (doc_id, text, anchors) with their windows, and which of these have a listed anchor."""
+    for start, stop in text_slices(batch.column(1), 1 << 18):
+        words = split_words(batch.column(1).slice(start, stop - start))
+        anchors, at = window_anchors(words, size)
+        wanted = np.zeros(len(at), bool)
+        cuts = np.searchsorted(words.rows[at], np.arange(stop - start + 1))
+        for row in range(stop - start):
+            own = slice(cuts[row], cuts[row + 1])
+            wanted[own] = np.isin(anchors[own], batch.column(2)[start + row].values.to_numpy())
+        yield start, words, anchors, at, wanted
+
+
 def earlier_windows(stretches: list[str], docs: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every window of distinct stretches: its stretch, and whether a smaller document has it."""
+    """For every window of distinct stretches: its stretch, and whether a smaller document has it.
+
+    Only the parts of stretches that hold a window seen twice go into the index.
+    """
     words = split_words(pa.array(stretches, pa.large_string()))
-    _, symbols = np.unique(words.hashes, return_inverse=True)
-    ends = words.first[1:]
-    text = np.insert(symbols + 1, ends, 0)
-    owners = np.repeat(np.arange(len(stretches)), words.counts + 1)
-    index = FmIndex(text, size)
-    counts = words.counts - size + 1
-    rows = np.repeat(np.arange(len(stretches)), counts)
-    at = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts) + words.first[rows]
-    low, high = index.search((symbols + 1)[at[:, None] + np.arange(size)])
-    holders = np.append(docs[owners[index.order]], np.iinfo(np.int64).max)
-    least = np.minimum.reduceat(holders, np.column_stack([low, high]).ravel())[::2]
-    return rows, least < docs[rows]
+    grams, at = word_grams(words, size)
+    _, kinds, counts = np.unique(grams, return_inverse=True, return_counts=True)
+    again, earlier = np.flatnonzero(counts[kinds] > 1), np.zeros(len(at), bool)
+    if len(again):
+        total = len(words.hashes)
+        edges = np.bincount(at[again], minlength=total + 1) - np.bincount(at[again] + size, minlength=total + 1)
+        part = np.flatnonzero(np.cumsum(edges)[:total])
+        rows = words.rows[part]
+        ends = np.flatnonzero(np.append((np.diff(part) > 1) | (np.diff(rows) > 0), True)) + 1
+        _, symbols = np.unique(words.hashes[part], return_inverse=True)
+        index = FmIndex(np.insert(symbols + 1, ends, 0), size)
+        holders = np.append(np.insert(docs[rows], ends, docs[rows[ends - 1]])[index.order],
+                            np.iinfo(np.int64).max)
+        starts = np.searchsorted(part, at[again])
+        low, high = index.search((symbols + 1)[starts[:, None] + np.arange(size)])
+        least = np.minimum.reduceat(holders, np.column_stack([low, high]).ravel())[::2]
+        earlier[again] = least < docs[words.rows[at[again]]]
+    return words.rows[at], earlier
 
 
 class _Shard:
@@ -178,16 +194,6 @@ class _Shard:
         return found
 
 
-def later_windows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows (anchor, window, doc_id, start) whose window a smaller document has; input is sorted.
-
-    Also returns the first row of the last window, to be put before the rows that follow.
-    """
-    new = np.append(True, (rows[1:, :2] != rows[:-1, :2]).any(axis=1))[:len(rows)]
-    first = np.flatnonzero(new)[np.cumsum(new) - 1]
-    return rows[rows[:, 2] > rows[first, 2]], rows[first[-1:]]
-
-
 def _search(size: int):
     def batch_of(found):
         columns = list(zip(*found)) or [[], [], []]
@@ -196,18 +202,10 @@ def _search(size: int):
             names=["doc_id", "first", "end"])
 
     def search(batches):
-        shard, last, before = _Shard(size), None, np.empty((0, 4), np.int64)
+        shard, last = _Shard(size), None
         for batch in batches:
-            single = pc.is_valid(batch.column(1))
-            windows = batch.filter(single)
-            later, before = later_windows(np.concatenate([before, np.column_stack(
-                [windows.column(k).to_numpy().astype(np.int64) for k in (0, 1, 3, 4)])]))
-            starts = later[:, 3].astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(later[:, 2]), pa.array(starts), pa.array(starts + np.int32(size))],
-                names=["doc_id", "first", "end"])
-            found, stretches = [], batch.filter(pc.invert(single))
-            for anchor, *rest in zip(*(stretches.column(k).to_pylist() for k in (0, 2, 3, 4))):
+            found = []
+            for anchor, *rest in zip(*(c.to_pylist() for c in batch.columns)):
                 if anchor != last and shard.words > SHARD_WORDS:
                     found += shard.finds()
                     shard.clear()
@@ -221,29 +219,44 @@ def _search(size: int):
     return search
 
 
-def shared_stretches(documents: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
-    """(anchor, window, stretch, doc_id, start) around anchors that several documents have."""
-    whole = documents.where("doc_id is not null and text is not null").select(
-        F.col("doc_id").cast("long"), "text")
+def shared_anchors(whole: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
+    """(doc_id, anchors, crowded): each document's anchors that other documents have too.
+
+    ``crowded`` lists those with more words around them than a shard takes.
+    """
     same = Window.partitionBy("anchor")
     crowded = F.col("taken") > SHARD_WORDS
-    shared = (whole.mapInArrow(_anchors(size), "anchor long, doc_id long, words long")
-              .withColumn("low", F.min("doc_id").over(same))
-              .withColumn("high", F.max("doc_id").over(same))
-              .withColumn("taken", F.sum("words").over(same)).where("low < high")
-              .groupBy("doc_id").agg(F.collect_list(F.when(~crowded, F.col("anchor"))).alias("anchors"),
-                                     F.collect_list(F.when(crowded, F.col("anchor"))).alias("crowded")))
-    return (whole.join(saved(shared, "anchors"), "doc_id").select("doc_id", "text", "anchors", "crowded")
-            .mapInArrow(_stretches(size),
-                        "anchor long, window long, stretch string, doc_id long, start int"))
+    return (whole.mapInArrow(_anchors(size), "anchor long, doc_id long, words long")
+            .withColumn("low", F.min("doc_id").over(same))
+            .withColumn("high", F.max("doc_id").over(same))
+            .withColumn("taken", F.sum("words").over(same)).where("low < high")
+            .groupBy("doc_id").agg(F.collect_list(F.when(~crowded, F.col("anchor"))).alias("anchors"),
+                                   F.collect_list(F.when(crowded, F.col("anchor"))).alias("crowded")))
+
+
+def around(whole: DataFrame, anchors: DataFrame, column: str) -> DataFrame:
+    """(doc_id, text, anchors) of the documents that have anchors in ``column``."""
+    listed = anchors.where(F.size(column) > 0).select("doc_id", F.col(column).alias("anchors"))
+    return whole.join(listed, "doc_id").select("doc_id", "text", "anchors")
 
 
 def repeated_ranges(documents: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """(doc_id, ranges): word ranges (first, end) that occur in documents with smaller ids."""
-    found = (shared_stretches(documents, size).repartition("anchor", "window")
-             .sortWithinPartitions("anchor", "window", "stretch", "doc_id")
+    whole = documents.where("doc_id is not null and text is not null").select(
+        F.col("doc_id").cast("long"), "text")
+    anchors = saved(shared_anchors(whole, size), "anchors")
+    found = (around(whole, anchors, "anchors")
+             .mapInArrow(_stretches(size), "anchor long, stretch string, doc_id long, start int")
+             .repartition("anchor").sortWithinPartitions("anchor", "stretch", "doc_id")
              .mapInArrow(_search(size), "doc_id long, first int, end int"))
-    return saved(found.groupBy("doc_id")
+    # Both tables are written before they are joined, so that Spark can split a frequent window.
+    windows = saved(around(whole, anchors, "crowded").mapInArrow(
+        _windows(size), "window long, doc_id long, start int"), "windows")
+    first = saved(windows.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+                  .where("low < high").select("window", "low"), "first-windows")
+    later = (windows.join(first, "window").where("doc_id > low")
+             .select("doc_id", F.col("start").alias("first"), (F.col("start") + size).alias("end")))
+    return saved(found.unionByName(later).groupBy("doc_id")
                  .agg(F.collect_list(F.struct("first", "end")).alias("ranges")), "ranges")
 
 
@@ -271,8 +284,8 @@ def without_repeats(documents: DataFrame, size: int = WINDOW_WORDS) -> DataFrame
                      pa.array([b" ".join(w) for w, _ in kept], pa.binary()).cast(pa.string())],
                     names=["doc_id", "n_words", "n_removed", "text"])
 
-    whole = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    return (whole.join(repeated_ranges(documents, size), "doc_id", "left")
+    whole = one_row_per_id(documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text"))
+    return (whole.join(repeated_ranges(whole, size), "doc_id", "left")
             .select("doc_id", "text", "ranges")
             .mapInArrow(drop, "doc_id long, n_words long, n_removed long, text string"))
 

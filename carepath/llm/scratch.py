@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carepath.session import checkpoint_root
 
@@ -35,3 +36,18 @@ def saved(frame: DataFrame, label: str) -> DataFrame:
     path = shared_folder(spark, label)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def one_row_per_id(documents: DataFrame) -> DataFrame:
+    """Keep one of the rows that share a doc_id, the one with the smallest text (null is empty).
+
+    Rows without an id all stay.
+    """
+    repeated = saved(documents.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n"))
+                     .where("n > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return documents
+    row = F.struct(*(F.col(name) for name in documents.columns))
+    first = (documents.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
+             .agg(F.min_by(row, F.coalesce("text", F.lit(""))).alias("first")).select("first.*"))
+    return documents.join(repeated, "doc_id", "left_anti").select(documents.columns).unionByName(first)

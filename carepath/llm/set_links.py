@@ -16,7 +16,7 @@ these, links and groups are found without comparing all pairs:
 
 Texts are read whole, null texts are empty, and documents without words are
 linked with nothing.  Rows with a null id are ignored; rows that repeat an id
-count as one document, whose text is that of one of them.
+count as one document, whose text is the smallest one.
 """
 
 from __future__ import annotations
@@ -31,12 +31,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carepath.llm.components import connected_components
-from carepath.llm.scratch import saved
+from carepath.llm.scratch import one_row_per_id, saved
 from carepath.llm.words import mix, split_words, text_slices, word_grams
 
-_SIGNED = [("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n_shingles", pa.int64()),
-           ("sum", pa.int64()), ("mixed", pa.int64()), ("keys", pa.list_(pa.int64())),
-           ("sketch", pa.list_(pa.int64()))]
+_SIGNED = [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("sum", pa.int64()),
+           ("mixed", pa.int64()), ("keys", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64()))]
 _SAME = ["n_shingles", "sum", "mixed"]
 
 
@@ -81,36 +80,23 @@ def differing_bits(words: int) -> Column:
                    for k in range(words)])
 
 
-def one_row_per_id(rows: DataFrame) -> DataFrame:
-    """Keep one row of those that share a doc_id, the one with the smallest (text_hash, row)."""
-    repeated = (rows.groupBy("doc_id").agg(F.count("*").alias("n"),
-                                           F.min(F.struct("text_hash", "row")).alias("first"))
-                .where("n > 1").select("doc_id", F.col("first.row").alias("first")))
-    others = (rows.select("doc_id", "row").join(repeated, "doc_id")
-              .where("row <> first").select("row"))
-    return rows.join(others, "row", "left_anti")
-
-
 def _signed(whole: DataFrame, settings: LinkSettings) -> DataFrame:
     sign = settings.signer()
 
     def run(batches):
         for batch in batches:
             rows = []
-            for doc, text_hash, shingles in zip(
-                    batch.column(0).to_pylist(), batch.column(2).to_pylist(),
-                    shingle_sets(batch.column(1), settings.shingle_words)):
+            for doc, shingles in zip(batch.column(0).to_pylist(),
+                                     shingle_sets(batch.column(1), settings.shingle_words)):
                 keys, sketch = sign(shingles) if len(shingles) else ([], [])
-                rows.append((doc, text_hash, len(shingles), int(np.sum(shingles).view(np.int64)),
+                rows.append((doc, len(shingles), int(np.sum(shingles).view(np.int64)),
                              int(np.bitwise_xor.reduce(mix(shingles)).view(np.int64)), keys, sketch))
             columns = list(zip(*rows)) or [[]] * len(_SIGNED)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(columns, _SIGNED)],
                                              names=[name for name, _ in _SIGNED])
 
-    schema = ("doc_id long, text_hash long, n_shingles long, sum long, mixed long, "
-              "keys array<long>, sketch array<long>")
-    return saved(whole.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()),
-                 "signatures")
+    return saved(whole.mapInArrow(run, "doc_id long, n_shingles long, sum long, mixed long, "
+                                       "keys array<long>, sketch array<long>"), "signatures")
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, settings: LinkSettings) -> DataFrame:
@@ -146,9 +132,8 @@ def linked_groups(documents: DataFrame, settings: LinkSettings) -> DataFrame:
 
     ``component_id`` is the smallest id that links lead to, itself included.
     """
-    whole = documents.where("doc_id is not null").select(
-        F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
-    signed = one_row_per_id(_signed(whole, settings))
+    whole = one_row_per_id(documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text"))
+    signed = _signed(whole, settings)
     unique = saved(signed.where("n_shingles > 0").groupBy(*_SAME)
                    .agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"),
                         F.first("sketch").alias("sketch")), "distinct-sets")
@@ -158,8 +143,7 @@ def linked_groups(documents: DataFrame, settings: LinkSettings) -> DataFrame:
     members = saved(members.join(buckets, "key"), "members")
     ranks = saved(members.groupBy("doc_id").agg(F.sum("n").alias("rank")), "ranks")
     profiles = saved(unique.join(ranks, "doc_id"), "profiles")
-    texts = saved(whole.join(ranks, "doc_id", "semi")
-                  .groupBy("doc_id").agg(F.min_by("text", "text_hash").alias("text")), "texts")
+    texts = saved(whole.join(ranks, "doc_id", "semi").select("doc_id", "text"), "texts")
 
     best = F.struct(F.col("rank"), -F.col("doc_id"))
     centres = saved(members.join(ranks, "doc_id").groupBy("key")

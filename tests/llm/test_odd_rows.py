@@ -76,14 +76,19 @@ def test_line_in_many_surroundings_keeps_indexes_small(spark):
     texts = {k: " ".join([*(f"a{k % 12000 * j % 9973}" for j in range(1, 12)), line,
                           *(f"b{k * j % 9967}" for j in range(1, 12))]) for k in range(16000)}
     documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(8)
-    largest = (repeated_passages.shared_stretches(documents).where("stretch is not null")
-               .select("anchor", "stretch").distinct().groupBy("anchor")
-               .agg(F.sum(F.size(F.split("stretch", " ")) + 1).alias("words")).agg(F.max("words")).first()[0])
-    assert (largest or 0) <= repeated_passages.SHARD_WORDS
+    anchors = repeated_passages.shared_anchors(documents).select(F.explode("anchors").alias("anchor"))
+    largest = anchors.groupBy("anchor").count().agg(F.max("count")).first()[0]
+    assert (largest or 0) * 14 <= repeated_passages.SHARD_WORDS
     found = check_repeats_by_brute_force(documents, texts)
     assert sum(r.n_removed > 0 for r in found.values()) >= 4000
 
 
+def test_repeated_ids_count_once_in_passages(spark):
+    rows = [(1, PASSAGE), (2, PASSAGE + " b"), (2, "a " + PASSAGE), (2, "a " + PASSAGE)]
+    found = repeated_passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.text) for r in found} == {(1, PASSAGE), (2, "a")} and len(found) == 2
+
+
 def test_byte_bpe_round_trip(documents):
     ranks = byte_bpe.vocabulary_ranks()
     encoded = byte_bpe.encode_documents(documents, ranks)
