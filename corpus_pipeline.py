@@ -3,6 +3,8 @@
 Each stage takes ``(spark, docs, folder)``, where ``docs`` is what the stage
 before it kept and ``folder`` holds the tables to learn from.  All but the last
 return the columns of ``documents``.  Documents without text pass as empty ones.
+Documents without an id can't be compared with others, so no stage drops them as
+duplicates or for a passage of the benchmark.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepath.llm import byte_bpe, decontamination, near_duplicates, personal_data, toxicity
-from carepath.llm.scratch import read_table, saved
+from carepath.llm.scratch import one_row_per_id, read_table, saved
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -21,7 +23,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group that shares four fifths of its five-word shingles."""
+    """Keep one document of each group that shares four fifths of its five-word shingles, and one row of each id."""
+    docs = one_row_per_id(docs)
     groups = near_duplicates.near_duplicate_groups(docs, near_duplicates.Settings(shingle_words=5))
     return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "anti").select(docs.columns)
 
