@@ -1,27 +1,16 @@
-"""Applying a change set to the value and event tables.
-
-Parquet has no ``MERGE``, so the merge is written with joins:
-
-* cells named by a change row are removed from the table with a left-anti
-  join on ``(programstageinstanceid, dataelementid)``;
-* upserts of stored cells are an inner join (update ``value`` and
-  ``lastupdated`` -- even to NULL or an older time -- and keep the stored
-  author, creation time and flag);
-* upserts of missing cells are inserted whole with ``providedelsewhere``
-  false.
-
-The value table's copies are collapsed by a shuffle on the event; the joins
-reuse it unless the change set is small enough to be broadcast.
-
-Events are touched afterwards: an event's ``lastupdated`` rises to the
-newest stamp upserted into it; deletes and NULL stamps do not touch it.
+"""What a change set does to stored cells and event stamps.
+
+* An upsert of a stored cell changes its ``value`` and ``lastupdated``, even to NULL or
+  an older time; author, creation time and flag stay.
+* An upsert of a missing cell inserts it whole, with ``providedelsewhere`` false.
+* A delete removes the stored cell.
+* An event's ``lastupdated`` rises to the newest stamp upserted into it; deletes and
+  NULL stamps do not touch it.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carepath.operators.rules import DELETE, UPSERT
@@ -31,73 +20,26 @@ KEYS = [PSI, DE]
 VALUE_COLUMNS = [PSI, DE, "value", "providedelsewhere", "storedby", "created", "lastupdated"]
 
 
-@dataclass
-class MergeResult:
-    """The merged value table and what happened to each changed cell."""
-
-    values: DataFrame
-    #: one row per change row: the cell after the merge (NULLs for deletes)
-    #: with ``action`` 'insert', 'update' or 'delete'
-    applied: DataFrame
-
-
-def merge_values(values: DataFrame, changes: DataFrame, keep_stamps: bool = False) -> MergeResult:
-    """Apply ``changes`` to ``values`` (both with exact copies collapsed).
-
-    ``keep_stamps=True`` is the archived behaviour: an update changes only the
-    value and delete rows are ignored.
-    """
-    ch = changes.select(*KEYS, "op", F.col("value").alias("c_value"),
-                        F.col("storedby").alias("c_storedby"),
-                        F.col("created").alias("c_created"),
-                        F.col("lastupdated").alias("c_lastupdated"))
-    if keep_stamps:
-        ch = ch.filter(F.col("op") == UPSERT)
-    upserts = ch.filter(F.col("op") == UPSERT)
-    deletes = ch.filter(F.col("op") == DELETE)
-
-    stored = values.select(*VALUE_COLUMNS)
-    matched = stored.join(upserts, KEYS, "inner")
-    new_stamp = F.col("lastupdated") if keep_stamps else F.col("c_lastupdated")
-    updated = matched.select(
-        PSI, DE, F.col("c_value").alias("value"), "providedelsewhere", "storedby", "created",
-        new_stamp.alias("lastupdated"))
-    inserted = upserts.join(matched.select(*KEYS), KEYS, "left_anti").select(
-        PSI, DE, F.col("c_value").alias("value"), F.lit(False).alias("providedelsewhere"),
-        F.col("c_storedby").alias("storedby"), F.col("c_created").alias("created"),
-        F.col("c_lastupdated").alias("lastupdated"))
-    untouched = stored.join(ch.select(*KEYS), KEYS, "left_anti")
-    merged = untouched.unionByName(updated).unionByName(inserted)
-
-    removed = stored.join(deletes.select(*KEYS), KEYS, "inner")
-    applied = (updated.withColumn("action", F.lit("update"))
-               .unionByName(inserted.withColumn("action", F.lit("insert")))
-               .unionByName(removed.withColumn("action", F.lit("delete"))))
-    return MergeResult(merged, applied)
-
-
-def applied_cells(values: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each changed cell as it is after the merge, with ``action`` insert, update or delete.
+def changed_cells(changes: DataFrame, stored: DataFrame, keep_stamps: bool = False) -> DataFrame:
+    """Each changed cell after the merge, with ``action`` insert, update or delete.
 
-    The stored cells that a change names are picked out first, so the value table
-    is read once and joined to nothing but the changes' keys.
+    ``stored`` holds the cells that the change set names, as they are before.  A deleted
+    cell is given as it was stored.  ``keep_stamps`` is the archived behaviour: an update
+    changes only the value.
     """
-    stored = values.join(changes.select(*KEYS), KEYS, "left_semi").select(
-        *KEYS, "providedelsewhere", F.col("storedby").alias("s_storedby"),
-        F.col("created").alias("s_created"), F.lit(True).alias("known"))
-    known = F.coalesce("known", F.lit(False))
-    return changes.join(stored, KEYS, "left").select(
-        *KEYS, "value", F.coalesce("providedelsewhere", F.when(~known, False)).alias("providedelsewhere"),
-        F.when(known, F.col("s_storedby")).otherwise(F.col("storedby")).alias("storedby"),
-        F.when(known, F.col("s_created")).otherwise(F.col("created")).alias("created"), "lastupdated",
-        F.when(F.col("op") == DELETE, "delete").when(known, "update").otherwise("insert").alias("action"))
+    before = stored.select(*KEYS, F.struct(*VALUE_COLUMNS[2:]).alias("before"))
+    known, deleted = F.col("before").isNotNull(), F.col("op") == DELETE
 
+    def own(column: str, new: Column) -> Column:
+        return F.when(known, F.col(f"before.{column}")).otherwise(new)
 
-def removed_cells(values: DataFrame, changes: DataFrame) -> DataFrame:
-    """Stored cells that the change set's delete rows remove."""
-    keys = changes.filter(F.col("op") == DELETE).select(*KEYS)
-    return values.join(keys, KEYS, "inner").select(
-        PSI, DE, "value", "storedby", "created", "lastupdated")
+    stamp = own("lastupdated", F.col("lastupdated")) if keep_stamps else F.col("lastupdated")
+    return changes.join(before, KEYS, "left").select(
+        *KEYS, F.when(deleted, F.col("before.value")).otherwise(F.col("value")).alias("value"),
+        own("providedelsewhere", F.lit(False)).alias("providedelsewhere"),
+        own("storedby", F.col("storedby")).alias("storedby"), own("created", F.col("created")).alias("created"),
+        F.when(deleted, F.col("before.lastupdated")).otherwise(stamp).alias("lastupdated"),
+        F.when(deleted, "delete").when(known, "update").otherwise("insert").alias("action"))
 
 
 def event_touches(events: DataFrame, changes: DataFrame) -> DataFrame:
@@ -105,34 +47,12 @@ def event_touches(events: DataFrame, changes: DataFrame) -> DataFrame:
     new_lastupdated`` for every event with an upserted stamp newer than its own."""
     newest = (changes.filter((F.col("op") == UPSERT) & F.col("lastupdated").isNotNull())
               .groupBy(PSI).agg(F.max("lastupdated").alias("new_lastupdated")))
-    joined = events.select(PSI, F.col("lastupdated").alias("old_lastupdated")) \
-        .join(newest, PSI, "inner")
-    return joined.filter(F.col("new_lastupdated") > F.col("old_lastupdated")) \
-        .select(PSI, "old_lastupdated", "new_lastupdated")
+    return (events.select(PSI, F.col("lastupdated").alias("old_lastupdated")).join(newest, PSI)
+            .where("new_lastupdated > old_lastupdated").select(PSI, "old_lastupdated", "new_lastupdated").distinct())
 
 
-def touch_events(events: DataFrame, touches: DataFrame) -> DataFrame:
-    """The event table with the raised stamps applied (other columns kept)."""
-    cols = events.columns
-    raised = events.join(touches.select(PSI, "new_lastupdated"), PSI, "left")
-    return raised.withColumn(
-        "lastupdated", F.coalesce(F.col("new_lastupdated"), F.col("lastupdated"))).select(*cols)
-
-
-def change_audit(changes: DataFrame, values: DataFrame, elements: DataFrame) -> DataFrame:
-    """Change rows per target element code and action.
-
-    A delete row is a ``'delete'``; an upsert is an ``'update'`` when the
-    value table holds the cell before the merge and an ``'insert'`` otherwise.
-    """
-    # Only the stored keys the change set names: the change set is the side
-    # adaptive execution can broadcast, the value table is streamed.
-    stored = values.select(*KEYS).join(changes.select(*KEYS), KEYS, "left_semi") \
-        .distinct().withColumn("_stored", F.lit(True))
-    action = F.when(F.col("op") == DELETE, F.lit("delete")) \
-        .when(F.col("_stored").isNotNull(), F.lit("update")).otherwise(F.lit("insert"))
-    classified = changes.select(*KEYS, "op").join(stored, KEYS, "left") \
-        .select(DE, action.alias("action"))
+def action_counts(cells: DataFrame, elements: DataFrame) -> DataFrame:
+    """Rows that a merge inserted, updated or deleted, per target element code."""
     codes = elements.select(DE, "code").dropDuplicates([DE])
-    return classified.groupBy(DE, "action").agg(F.count(F.lit(1)).alias("rows")) \
-        .join(codes, DE, "left").select("code", "action", "rows")
+    return (cells.groupBy(DE, "action").agg(F.count("*").alias("rows"))
+            .join(codes, DE, "left").select("code", "action", "rows"))

@@ -228,7 +228,12 @@ def build_frame(tracker: Tracker, program_uid: str, needs: Needs, run_ts: Column
     keep = [c for c in frame.columns if not c.startswith("cand_")]
     frame = frame.select(*keep, *post)
 
-    state = CaseState(
+    return frame, case_state(needs, res, run_ts), res, ranks
+
+
+def case_state(needs: Needs, res: Resolved, run_ts: Column) -> CaseState:
+    """What rules read, as columns of the case rows."""
+    return CaseState(
         events={p: F.col(_pick_col(p)) for p in needs.picks},
         cells={(p, c): F.col(_cell_col(p, c)) for p, c in needs.cells},
         aggs={a: F.col(a.name) for a in needs.aggs},
@@ -236,7 +241,6 @@ def build_frame(tracker: Tracker, program_uid: str, needs: Needs, run_ts: Column
         stage_ids=res.stage_ids,
         run_ts=run_ts,
     )
-    return frame, state, res, ranks
 
 
 def numbered_events(tracker: Tracker, res: Resolved, stage_uid: str,

@@ -12,16 +12,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carepath.functions.stamps import ts_literal
-from carepath.operators.rules import AUTO, UPSERT, NumberEvents, Rule
-from carepath.plans.case_frame import build_case_frame
+from carepath.operators.rules import AUTO, UPSERT, NumberEvents, Rule, rules_needs
+from carepath.plans.case_frame import Resolved, build_case_frame, case_state
 from carepath.sources.schemas import CHANGE_COLUMNS, CHANGE_SET
 from carepath.sources.tracker import DE, PSI, Tracker
 
+#: Column of the case rows that holds the run's time.
+RUN_TS = "run_ts"
+
 
 @dataclass(frozen=True)
 class Program:
@@ -50,17 +54,14 @@ def evaluate(tracker: Tracker, program: Program, run_ts: Column | str | None = N
     """
     if not isinstance(run_ts, Column):
         run_ts = ts_literal(run_ts)
-    frame, state, res, ranks = build_case_frame(tracker, program.program_uid,
-                                                program.rules, run_ts, scope,
-                                                scope_early=scope_early)
-    entries: list[Column] = []
-    for rule in program.rules:
-        entries.extend(rule.apply(state))
+    frame, _, res, ranks = build_case_frame(tracker, program.program_uid,
+                                            program.rules, run_ts, scope,
+                                            scope_early=scope_early)
+    entries = change_entries(program.rules, tuple(res.stage_ids.items()), tuple(res.element_ids.items()))
 
     parts: list[DataFrame] = []
-    if entries:
-        kept = F.filter(F.array(*entries), lambda x: x.isNotNull())
-        parts.append(frame.select(F.explode(kept).alias("c")).select(
+    if entries is not None:
+        parts.append(frame.withColumn(RUN_TS, run_ts).select(F.explode(entries).alias("c")).select(
             *[F.col(f"c.{n}").alias(n) for n in CHANGE_COLUMNS]))
     for rule in program.rules:
         if isinstance(rule, NumberEvents):
@@ -76,6 +77,19 @@ def evaluate(tracker: Tracker, program: Program, run_ts: Column | str | None = N
     return out
 
 
+@lru_cache(maxsize=32)
+def change_entries(rules: tuple[Rule, ...], stage_ids: tuple, element_ids: tuple) -> Column | None:
+    """What the rules change in one case row, as an array of change entries.
+
+    The expression takes thousands of calls to build and depends on nothing but the
+    arguments, so jobs that evaluate a program again and again share it.
+    """
+    needs = rules_needs(rules)
+    state = case_state(needs, Resolved(0, dict(stage_ids), dict(element_ids)), F.col(RUN_TS))
+    entries = [entry for rule in rules for entry in rule.apply(state)]
+    return F.filter(F.array(*entries), lambda x: x.isNotNull()) if entries else None
+
+
 def number_changes(ranked: DataFrame, de_id: int) -> DataFrame:
     """Change rows writing each event's visit number, stamped just after the newest."""
     return ranked.select(

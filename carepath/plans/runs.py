@@ -2,267 +2,215 @@
 
 Every run follows the same shape:
 
-1. read the current tables from a :class:`~carepath.plans.store.TableStore`;
-2. find the enrollments to process (all, or those with an event stamped after
-   the run log's high-water mark) and write that list;
-3. evaluate the program into a change set and write it (cutting lineage);
-4. merge it into the value table, raise event stamps, append to the run log;
-5. publish all new table versions with one commit, written last.
-
-A run that stops before step 5 leaves the previous tables current, and
-running it again gives the same values.
+1. find the enrollments to process (all, or those with an event stamped after the
+   run log's high-water mark) and write that list;
+2. read the source's events and values of these cases, with what other jobs keep;
+3. evaluate the program into a change set and write it, which cuts lineage;
+4. merge it: keep the changed cells and the raised event stamps;
+5. log the run, last.
+
+A run that stops before step 5 leaves everything as it was, and repeating it gives the
+same values.  A program reads its own results as the source has them, never as an
+earlier run left them.  So any chain of runs ends in the values of one full refresh.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepath.functions.stamps import DEFAULT_MARK, ts_literal
-from carepath.operators.merge import (
-    applied_cells,
-    change_audit as audit_of,
-    event_touches,
-    merge_values,
-    removed_cells,
-    touch_events as apply_touches,
-)
+from carepath.operators.merge import action_counts
+from carepath.operators.rules import UPSERT
 from carepath.plans import mental_health as MH
 from carepath.plans.case_frame import program_enrollments
 from carepath.plans.context import JobContext, open_context
+from carepath.plans.kept import KeptState, Run, apply_changes, narrowed
 from carepath.plans.program import Program, evaluate
 from carepath.plans.reports import changed_since, mark_value
 from carepath.plans.rule_jobs import child_score_for, legacy_program_changes
-from carepath.plans.store import DERIVED, RAISED, TableStore
 from carepath.session import job_store_dir
-from carepath.sources.schemas import CHANGE_SET, RULE_RUNS, RULE_SETTINGS
+from carepath.sources.schemas import CHANGE_SET
 from carepath.sources.tracker import DE, PI, PSI, Tracker, read_table, table_path
 
 # Name of the marker that records the one-off score correction as done.
 BACKFILL_MARKER = "MHOS_correction"
-BACKFILL_MARKER_VALUE = "Done"
-
-# Value table of a site that still runs the archived rules.
-ARCHIVED_VALUES = "archived_value"
+CORRECTION = "score_correction"
 
 
 @dataclass
 class RunResult:
+    """What a run did; ``logged`` is false if it found nothing to do."""
+
     processed: DataFrame
     changes: DataFrame
-    version: int | None
+    logged: bool
+
 
+def open_job(spark: SparkSession, root: str, label: str) -> tuple[KeptState, JobContext]:
+    """The kept state of a job and its context over the source's tables."""
+    return KeptState(spark, job_store_dir(spark, label)), open_context(spark, root)
 
-def _read_back(store: TableStore, name: str, df: DataFrame) -> DataFrame:
-    return store.spark.read.parquet(store.write_side(name, df))
 
+def recompute(run: Run, ctx: JobContext, program: Program, cases: DataFrame | None = None) -> DataFrame:
+    """Evaluate a program for some cases, or all, and merge the results; returns the change set."""
+    if cases is None:
+        source, events = ctx.tracker, None
+    else:
+        source, events = narrowed(run, ctx.tracker, cases)
+    tracker = run.state.over(source, without=program.name, events=events)
+    changes = run.write("changes", evaluate(tracker, program, ctx.run_ts, scope=cases, scope_early=False))
+    apply_changes(run, source, changes, replaces=events, everything=cases is None)
+    return changes
 
-def apply_change_set(store: TableStore, tracker: Tracker, changes: DataFrame) -> dict:
-    """Write what a change set does to cells and event stamps; returns the new versions.
 
-    Only the buckets that the change set touches are read and rewritten, and they
-    hold nothing but derived cells and raised stamps.  ``tracker`` must be the
-    store's current tables.
-    """
-    replace = store.touched_buckets(changes)
-    cells = applied_cells(tracker.values(), changes)
-    stamps = event_touches(tracker.events(), changes).select(
-        PSI, F.col("new_lastupdated").alias("raised"))
-    derived, raised = store.overlay(DERIVED, replace), store.overlay(RAISED, replace)
-    if derived is not None:
-        cells = cells.unionByName(derived.join(changes.select(PSI, DE), [PSI, DE], "left_anti"))
-    if raised is not None:
-        stamps = stamps.unionByName(raised).groupBy(PSI).agg(F.max("raised").alias("raised"))
-    return {DERIVED: store.write_version(DERIVED, cells, replace),
-            RAISED: store.write_version(RAISED, stamps, replace)}
-
-
-def append_run(store: TableStore, tracker: Tracker, run_ts_text: str) -> str:
-    """Write the run log with one more row (next id, run start)."""
-    spark = store.spark
-    next_id = tracker.rule_runs.agg(F.coalesce(F.max("id"), F.lit(0)) + 1).first()[0]
-    row = spark.createDataFrame([(int(next_id), dt.datetime.fromisoformat(run_ts_text))],
-                                RULE_RUNS)
-    return store.write_version("rule_runs", tracker.rule_runs.unionByName(row))
-
-
-def refresh(store: TableStore, ctx: JobContext, program: Program, mark=None,
-            log_always: bool = False, label: str = "refresh") -> RunResult:
-    """Recompute ``program`` for the enrollments changed since ``mark``.
-
-    ``mark=None`` reads the mark from the run log.  The run start is logged
-    when at least one enrollment was processed, or always with
-    ``log_always``.
+def refresh(state: KeptState, ctx: JobContext, program: Program, mark=None,
+            log_always: bool = False) -> RunResult:
+    """Recompute ``program`` for the enrollments changed at the source since ``mark``.
+
+    ``mark=None`` reads the mark from the run log.  The run's start is logged when at
+    least one enrollment was processed, or always with ``log_always``.
     """
-    tracker = ctx.tracker
-    mark = mark_value(tracker) if mark is None else mark
-    processed = _read_back(store, f"{label}-processed", changed_since(ctx, mark))
-    n = processed.count()
-    if n == 0 and not log_always:
-        empty = store.spark.createDataFrame([], CHANGE_SET)
-        return RunResult(processed, empty, None)
-    full = mark == DEFAULT_MARK
-    changes = _read_back(store, f"{label}-changes",
-                         evaluate(tracker, program, ctx.run_ts, scope=processed,
-                                  scope_early=not full))
-    tables = apply_change_set(store, tracker, changes)
-    tables["rule_runs"] = append_run(store, tracker, ctx.run_ts_text)
-    version = store.commit(tables, {"job": label, "run_ts": ctx.run_ts_text,
-                                    "mark": str(mark), "enrollments": n})
-    return RunResult(processed, changes, version)
-
-
-def _job_store(spark: SparkSession, root: str, label: str) -> tuple[TableStore, JobContext]:
-    store = TableStore(spark, job_store_dir(spark, label), seed=root)
-    ctx = open_context(spark, root, tracker=store.tracker())
-    return store, ctx
+    mark = mark_value(state.over(ctx.tracker)) if mark is None else mark
+    run = state.begin(program.name)
+    processed = run.write("processed", changed_since(ctx, mark))
+    if processed.isEmpty() and not log_always:
+        return RunResult(processed, state.spark.createDataFrame([], CHANGE_SET), False)
+    changes = recompute(run, ctx, program, None if mark == DEFAULT_MARK else processed)
+    run.finish(ctx.run_ts_text, logged=True)
+    return RunResult(processed, changes, True)
 
 
 # ----------------------------------------------------------------- jobs
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Recompute every derived value of the individual program and log the run."""
-    store, ctx = _job_store(spark, root, "full_refresh")
-    program = MH.mental_health_program(ctx.ids)
-    return refresh(store, ctx, program, mark=DEFAULT_MARK, log_always=True,
-                   label="full_refresh").processed
+    state, ctx = open_job(spark, root, "full_refresh")
+    return refresh(state, ctx, MH.mental_health_program(ctx.ids), DEFAULT_MARK, log_always=True).processed
 
 
 def incremental_run(spark: SparkSession, root: str) -> DataFrame:
     """Recompute the enrollments changed since the run log's mark."""
-    store, ctx = _job_store(spark, root, "incremental_run")
-    program = MH.mental_health_program(ctx.ids)
-    return refresh(store, ctx, program, label="incremental_run").processed
+    state, ctx = open_job(spark, root, "incremental_run")
+    return refresh(state, ctx, MH.mental_health_program(ctx.ids)).processed
 
 
 def marker_set(tracker: Tracker, name: str = BACKFILL_MARKER) -> bool:
     """Whether the settings hold a row with exactly this name."""
-    return tracker.rule_settings.filter(F.col("name") == F.lit(name)).limit(1).count() > 0
-
-
-def backfill(store: TableStore, ctx: JobContext) -> tuple[DataFrame, int | None]:
-    """The one-off child score correction, unless its marker is set."""
-    if marker_set(ctx.tracker):
-        return store.spark.createDataFrame([], CHANGE_SET), None
-    scope = changed_since(ctx, DEFAULT_MARK)
-    changes = _read_back(store, "backfill-changes", child_score_for(ctx, scope))
-    tables = apply_change_set(store, ctx.tracker, changes)
-    marker = store.spark.createDataFrame([(BACKFILL_MARKER, BACKFILL_MARKER_VALUE)],
-                                         RULE_SETTINGS)
-    tables["rule_settings"] = store.write_version(
-        "rule_settings", ctx.tracker.rule_settings.unionByName(marker))
-    version = store.commit(tables, {"job": "backfill", "run_ts": ctx.run_ts_text})
-    return changes, version
+    return not tracker.rule_settings.filter(F.col("name") == F.lit(name)).isEmpty()
+
+
+def backfill(state: KeptState, ctx: JobContext, logged: bool = False) -> DataFrame | None:
+    """The one-off child score correction, with its marker; None if that is set already."""
+    current = state.over(ctx.tracker, without=CORRECTION)
+    if marker_set(current):
+        return None
+    run = state.begin(CORRECTION)
+    changes = run.write("changes", child_score_for(ctx, changed_since(ctx, DEFAULT_MARK)))
+    apply_changes(run, ctx.tracker, changes)
+    run.finish(ctx.run_ts_text, logged=logged, marker=BACKFILL_MARKER)
+    return changes
 
 
 def backfill_once(spark: SparkSession, root: str) -> DataFrame:
     """Run the child score correction once; no rows when its marker is set."""
-    store, ctx = _job_store(spark, root, "backfill_once")
-    changes, _ = backfill(store, ctx)
-    return changes
+    changes = backfill(*open_job(spark, root, "backfill_once"))
+    return spark.createDataFrame([], CHANGE_SET) if changes is None else changes
+
+
+def correct_and_refresh(state: KeptState, ctx: JobContext, logged: bool = False) -> DataFrame | None:
+    """Correct child scores, then recompute the cases that this touched; None if done before."""
+    changes = backfill(state, ctx, logged)
+    if changes is None:
+        return None
+    run = state.begin(MH.mental_health_program(ctx.ids).name)
+    events = ctx.tracker.programstageinstance.select(PSI, PI)
+    touched = run.write("processed", changes.select(PSI).join(events, PSI).select(PI).distinct())
+    recompute(run, ctx, MH.mental_health_program(ctx.ids), touched)
+    run.finish(ctx.run_ts_text)
+    return touched
 
 
 def backfill_then_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Correct child scores, then recompute the enrollments the correction touched."""
-    store, ctx = _job_store(spark, root, "backfill_then_refresh")
-    changes, version = backfill(store, ctx)
-    if version is None:
-        return spark.createDataFrame([], "programinstanceid bigint")
-    events = ctx.tracker.events().select(PSI, PI)
-    touched = _read_back(store, "backfill-enrollments",
-                         changes.select(PSI).join(events, PSI, "inner").select(PI).distinct())
-    after = open_context(spark, root, tracker=store.tracker())
-    program = MH.mental_health_program(after.ids)
-    program_changes = _read_back(store, "refresh-changes",
-                                 evaluate(after.tracker, program, after.run_ts, scope=touched))
-    tables = apply_change_set(store, after.tracker, program_changes)
-    store.commit(tables, {"job": "refresh_after_backfill", "run_ts": after.run_ts_text})
-    return touched
+    touched = correct_and_refresh(*open_job(spark, root, "backfill_then_refresh"))
+    return spark.createDataFrame([], "programinstanceid bigint") if touched is None else touched
 
 
 # ------------------------------------------------- merge steps on their own
-def _first_value_changes(store: TableStore, ctx: JobContext) -> DataFrame:
+def _first_value_run(spark: SparkSession, root: str, label: str, op: str | None = None,
+                     keep_stamps: bool = False) -> tuple[Run, DataFrame]:
+    """Merge the first-value copies, or those of one kind, and return the changed cells."""
+    state, ctx = open_job(spark, root, label)
+    run = state.begin(label)
     program = MH.mental_health_program(ctx.ids).subset(1, 2, 3, 4, 5, 6, 7)
-    return _read_back(store, "changes", evaluate(ctx.tracker, program, ctx.run_ts))
+    changes = run.write("changes", evaluate(state.over(ctx.tracker, without=label), program, ctx.run_ts))
+    if op is not None:
+        changes = changes.where(F.col("op") == op)
+    cells = apply_changes(run, ctx.tracker, changes, keep_stamps)
+    run.finish(ctx.run_ts_text)
+    return run, cells
+
+
+_CELL = [PSI, DE, "value", "providedelsewhere", "storedby", "created", "lastupdated", "action"]
 
 
 def upsert_values(spark: SparkSession, root: str) -> DataFrame:
     """Merge the first-value copies' upserts; return each upserted cell after the merge."""
-    store, ctx = _job_store(spark, root, "upsert_values")
-    upserts = _first_value_changes(store, ctx).filter(F.col("op") == "upsert")
-    merged = merge_values(ctx.tracker.values(), upserts)
-    path = store.write_version("trackedentitydatavalue", merged.values)
-    applied = _read_back(store, "applied", merged.applied)
-    store.commit({"trackedentitydatavalue": path}, {"job": "upsert_values"})
-    return applied
+    return _first_value_run(spark, root, "upsert_values", UPSERT)[1].select(_CELL)
 
 
 def legacy_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Archived merge: values only, stamps kept, events untouched."""
-    store, ctx = _job_store(spark, root, "legacy_upsert")
-    upserts = _first_value_changes(store, ctx).filter(F.col("op") == "upsert")
-    merged = merge_values(ctx.tracker.values(), upserts, keep_stamps=True)
-    path = store.write_version("trackedentitydatavalue", merged.values)
-    applied = _read_back(store, "applied", merged.applied)
-    store.commit({"trackedentitydatavalue": path}, {"job": "legacy_upsert"})
-    return applied
+    return _first_value_run(spark, root, "legacy_upsert", UPSERT, keep_stamps=True)[1].select(_CELL)
 
 
 def delete_values(spark: SparkSession, root: str) -> DataFrame:
     """Remove the cells the first-value copies delete; return them as stored."""
-    store, ctx = _job_store(spark, root, "delete_values")
-    deletes = _first_value_changes(store, ctx).filter(F.col("op") == "delete")
-    values = ctx.tracker.values()
-    removed = _read_back(store, "removed", removed_cells(values, deletes))
-    merged = merge_values(values, deletes)
-    path = store.write_version("trackedentitydatavalue", merged.values)
-    store.commit({"trackedentitydatavalue": path}, {"job": "delete_values"})
-    return removed
+    return (_first_value_run(spark, root, "delete_values", "delete")[1]
+            .select(PSI, DE, "value", "storedby", "created", "lastupdated"))
 
 
 def touch_events(spark: SparkSession, root: str) -> DataFrame:
     """Raise event stamps to the newest upserted stamp of the first-value copies."""
-    store, ctx = _job_store(spark, root, "touch_events")
-    changes = _first_value_changes(store, ctx)
-    events = ctx.tracker.events()
-    touches = _read_back(store, "touches", event_touches(events, changes))
-    path = store.write_version("programstageinstance", apply_touches(events, touches))
-    store.commit({"programstageinstance": path}, {"job": "touch_events"})
-    return touches
+    run, _ = _first_value_run(spark, root, "touch_events")
+    return run.state.rows("stamps").where(F.col("run") == run.name).drop("run")
 
 
 def change_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Inserted, updated and deleted rows per element for the score correction."""
-    store, ctx = _job_store(spark, root, "change_audit")
-    if marker_set(ctx.tracker):
-        changes = spark.createDataFrame([], CHANGE_SET)
-    else:
-        changes = _read_back(store, "changes",
-                             child_score_for(ctx, changed_since(ctx, DEFAULT_MARK)))
-    return audit_of(changes, ctx.tracker.values(), ctx.tracker.dataelement)
+    """Inserted, updated and deleted rows per element, as the score correction merged them."""
+    state, ctx = open_job(spark, root, "change_audit")
+    backfill(state, ctx)
+    return action_counts(state.rows("cells").where(F.col("job") == CORRECTION), ctx.tracker.dataelement)
+
+
+def archived_tracker(spark: SparkSession, root: str, tracker: Tracker) -> Tracker:
+    """The tracker with an older site's events and values in place of its own."""
+    return tracker.with_tables(
+        programstageinstance=read_table(spark, table_path(root, "archived_event"), "programstageinstance"),
+        trackedentitydatavalue=read_table(spark, table_path(root, "archived_value"), "trackedentitydatavalue"))
+
+
+def merge_legacy_program(state: KeptState, ctx: JobContext, archive: Tracker) -> DataFrame:
+    """Merge the archived rules' results into an older site's values; returns the written cells."""
+    run = state.begin("legacy_program")
+    changes = run.write("changes", legacy_program_changes(ctx, state.over(archive, without=run.job)))
+    cells = apply_changes(run, archive, changes, keep_stamps=True)
+    run.finish(ctx.run_ts_text)
+    return cells
 
 
 def legacy_program(spark: SparkSession, root: str) -> DataFrame:
     """Archived four-rule refresh of an older site's events and values.
 
-    Reads ``archived_event`` and ``archived_value``, writes the merged value table
-    and returns each written cell as it stands after the merge.  Stored cells take
-    only the new value, and nothing is deleted.  Fails, before anything is published,
-    if a closed case has several first visits or closures.
+    Reads ``archived_event`` and ``archived_value`` and returns each written cell as it
+    stands after the merge.  Stored cells take only the new value, and nothing is deleted.
+    Fails, before anything counts, if a closed case has several first visits or closures.
     """
-    store, ctx = _job_store(spark, root, "legacy_program")
-    stored = store.latest()["tables"].get(ARCHIVED_VALUES, table_path(root, ARCHIVED_VALUES))
-    archive = ctx.tracker.with_tables(
-        programstageinstance=read_table(spark, table_path(root, "archived_event"), "programstageinstance"),
-        trackedentitydatavalue=read_table(spark, stored, "trackedentitydatavalue"))
-    changes = _read_back(store, "changes", legacy_program_changes(ctx, archive))
-    merged = merge_values(archive.values(), changes, keep_stamps=True)
-    path = store.write_version(ARCHIVED_VALUES, merged.values)
-    applied = _read_back(store, "applied", merged.applied)
-    store.commit({ARCHIVED_VALUES: path}, {"job": "legacy_program", "run_ts": ctx.run_ts_text})
-    return applied
+    ctx = open_context(spark, root)
+    state = KeptState(spark, f"{job_store_dir(spark, 'legacy_program')}/archived-site")
+    return merge_legacy_program(state, ctx, archived_tracker(spark, root, ctx.tracker)).select(_CELL)
 
 
 # ------------------------------------------------------- edits without a stamp
@@ -287,13 +235,12 @@ def missed_edits(ctx: JobContext, mark) -> DataFrame:
 def missed_edits_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Recompute the cases whose newest value edit never raised an event stamp.
 
-    The run is not logged: the mark must stay where it is for the incremental runs.
+    The run doesn't move the mark, which must stay where it is for the incremental runs.
     """
-    store, ctx = _job_store(spark, root, "missed_edits_refresh")
-    found = _read_back(store, "missed-edits", missed_edits(ctx, mark_value(ctx.tracker)))
+    state, ctx = open_job(spark, root, "missed_edits_refresh")
     program = MH.mental_health_program(ctx.ids)
-    changes = _read_back(store, "missed-edits-changes",
-                         evaluate(ctx.tracker, program, ctx.run_ts, scope=found))
-    store.commit(apply_change_set(store, ctx.tracker, changes),
-                 {"job": "missed_edits_refresh", "run_ts": ctx.run_ts_text})
+    run = state.begin(program.name)
+    found = run.write("processed", missed_edits(ctx, mark_value(state.over(ctx.tracker))))
+    recompute(run, ctx, program, found)
+    run.finish(ctx.run_ts_text)
     return found

@@ -78,6 +78,19 @@ TRACKEDENTITYDATAVALUE = _schema(
     ("lastupdated", TimestampNTZType()),
 )
 
+# Changes to events as they arrive: each row holds the whole event after a change.
+EVENT_FEED = _schema(
+    ("changeid", LongType()),
+    ("delivered", TimestampNTZType()),
+    ("programstageinstanceid", LongType()),
+    ("programinstanceid", LongType()),
+    ("programstageid", LongType()),
+    ("executiondate", TimestampNTZType()),
+    ("created", TimestampNTZType()),
+    ("lastupdated", TimestampNTZType()),
+    ("deleted", BooleanType()),
+)
+
 RULE_RUNS = _schema(
     ("id", LongType()),
     ("executiondate", TimestampNTZType()),

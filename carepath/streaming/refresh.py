@@ -9,12 +9,12 @@ where changed event rows land).  Two jobs are offered:
   edited event counts again and a row delivered twice doesn't.  Each batch's
   rows are written under a folder named by the batch id, so a replayed batch
   overwrites itself instead of adding rows.
-* :func:`run_streaming_refresh` recomputes every touched enrollment of the
+* :func:`start_refresh` recomputes every touched enrollment of the
   program from its whole history in ``foreachBatch`` and merges the change
-  set into a :class:`~carepath.plans.store.TableStore`.  Each commit records
-  its batch id; a batch that was already committed is skipped on replay.
-  Events are read from the feed itself, each in its newest version, and never
-  from the store, so the job's own stamp raises are not new changes.
+  set into a :class:`~carepath.plans.kept.KeptState`.  The run log names the
+  batch, so one that was taken in before is skipped on replay.  The changes
+  themselves are kept in folders by enrollment: a batch reads the versions of the
+  events it touches and no others.  The job's own stamp raises are no changes.
 
 Progress is checkpointed in the shared checkpoint folder, so a restarted
 query resumes after the last completed batch.
@@ -22,18 +22,20 @@ query resumes after the last completed batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepath.plans import mental_health as MH
 from carepath.plans.case_frame import program_enrollments
 from carepath.plans.context import JobContext, open_context
-from carepath.plans.program import Program, evaluate
-from carepath.plans.runs import apply_change_set
-from carepath.plans.store import TableStore
+from carepath.plans.kept import KeptState, keep_events
+from carepath.plans.program import Program
+from carepath.plans.runs import recompute
 from carepath.session import fresh_output_dir, job_store_dir, path_is_file
-from carepath.sources.schemas import PROGRAMSTAGEINSTANCE
-from carepath.sources.tracker import PI, PSI, table_path
+from carepath.sources.schemas import EVENT_FEED, PROGRAMSTAGEINSTANCE
+from carepath.sources.tracker import DE, PI, PSI, table_path
 
 
 def stream_path(spark: SparkSession, source: str) -> str:
@@ -97,60 +99,95 @@ def change_feed_enrollments(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ------------------------------------------------------- streaming refresh
-def refresh_batch(store: TableStore, root: str, program: Program, batch: DataFrame,
+def refresh_batch(state: KeptState, root: str, program: Program, batch: DataFrame, version: Column,
                   batch_token: str, ids=MH.DEFAULT_IDS) -> bool:
-    """Recompute the program enrollments a batch of event rows touches.
+    """Take in a batch of event changes and recompute the program's cases that it touches.
 
-    Returns False when the batch was already committed (a replay).
+    Returns False when the batch was taken in before (a replay).
     """
-    if store.was_applied(batch_token):
+    if any(r.batch == batch_token for r in state.runs()):
         return False
-    ctx: JobContext = open_context(store.spark, root, ids, tracker=store.tracker())
-    touched = batch.select(PI).distinct().join(
-        program_enrollments(ctx.tracker, ctx.program_id), PI, "left_semi")
-    processed_path = store.write_side("processed", touched)
-    processed = store.spark.read.parquet(processed_path)
-    changes_path = store.write_side(
-        "changes", evaluate(ctx.tracker, program, ctx.run_ts, scope=processed))
-    changes = store.spark.read.parquet(changes_path)
-    tables = apply_change_set(store, ctx.tracker, changes)
-    store.commit(tables, {"job": "streaming_refresh", "batch": batch_token,
-                          "processed": processed_path, "run_ts": ctx.run_ts_text})
+    ctx = open_context(state.spark, root, ids)
+    run = state.begin(program.name)
+    changes = keep_events(run, batch, version)
+    touched = changes.groupBy(PI).agg(F.count("*").alias("events"))
+    processed = run.write("processed", touched.join(
+        program_enrollments(ctx.tracker, ctx.program_id), PI, "left_semi"))
+    events = state.event_states(processed, changes)
+    ctx = replace(ctx, tracker=ctx.tracker.with_tables(programstageinstance=events))
+    recompute(run, ctx, program, processed)
+    run.finish(ctx.run_ts_text, batch=batch_token)
     return True
 
 
-def run_streaming_refresh(spark: SparkSession, root: str, store: TableStore, source: str,
-                          checkpoint: str, available_now: bool = True,
-                          max_files_per_trigger: int | None = None, ids=MH.DEFAULT_IDS):
-    """Start the refresh stream; every micro-batch is merged into ``store``."""
+def start_refresh(changes: DataFrame, version: Column, state: KeptState, root: str, checkpoint: str,
+                  available_now: bool = True, ids=MH.DEFAULT_IDS):
+    """Start the refresh over a stream of event changes; every micro-batch is merged into ``state``.
+
+    ``version`` orders the changes of one event.
+    """
     program = MH.mental_health_program(ids)
-    store.feeds["programstageinstance"] = source
-    feed = event_stream(spark, source, max_files_per_trigger).select(PI)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        refresh_batch(store, root, program, batch, f"{checkpoint}#{batch_id}", ids)
+        refresh_batch(state, root, program, batch, version, f"{checkpoint}#{batch_id}", ids)
 
-    writer = feed.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    writer = changes.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now \
         else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def processed_enrollments(store: TableStore) -> DataFrame:
-    """Distinct enrollments processed by the committed streaming batches."""
-    paths = [r["processed"] for r in store.commit_records() if r.get("processed")]
-    if not paths:
-        return store.spark.createDataFrame([], "programinstanceid bigint")
-    return store.spark.read.parquet(*paths).select(PI).distinct()
-
-
-def streaming_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Keep derived values current from the event feed; enrollments recomputed."""
-    base = job_store_dir(spark, "streaming_refresh")
-    store = TableStore(spark, base, seed=root)
-    query = run_streaming_refresh(spark, root, store, table_path(root, "programstageinstance"),
-                                  f"{base}/checkpoint")
+def finished(query) -> None:
+    """Wait for a stream to end, and raise what went wrong in it."""
     query.awaitTermination()
     if query.exception():
         raise query.exception()
-    return processed_enrollments(store)
+
+
+def newest_stamp() -> Column:
+    """Order of an event's versions where only its stamp tells them apart."""
+    return F.unix_micros(F.col("lastupdated").cast("timestamp"))
+
+
+def streaming_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Keep derived values current from the event table as a stream; enrollments recomputed."""
+    folder = job_store_dir(spark, "streaming_refresh")
+    state = KeptState(spark, folder)
+    changes = event_stream(spark, table_path(root, "programstageinstance"))
+    finished(start_refresh(changes, newest_stamp(), state, root, f"{folder}/checkpoint"))
+    return state.rows("processed").select(PI).distinct()
+
+
+# ------------------------------------------------------------ change files
+def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Numbered event changes as a stream: every file that lands in the folder is new."""
+    reader = spark.readStream.schema(EVENT_FEED)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(stream_path(spark, source))
+
+
+def program_results(state: KeptState, ctx: JobContext) -> DataFrame:
+    """The cells that the program holds on to, as their text.
+
+    Mean days between sessions are left out where the length of intervention is unknown:
+    they would rest on a length that an earlier system stored.
+    """
+    cells = state.cells().where("action <> 'delete'").select(PSI, DE, "value")
+    length, mean = (ctx.element(code) for code in (MH.LENGTH_OF_INTERVENTION, MH.MEAN_DAYS_BETWEEN))
+    known = cells.where(F.col(DE) == length).select(PSI)
+    return (cells.where(F.col(DE) != mean)
+            .unionByName(cells.where(F.col(DE) == mean).join(known, PSI, "left_semi").select(cells.columns)))
+
+
+def stream_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Results of the individual program after all change files have been taken in.
+
+    Visits may be corrected, deleted, restored or back-dated, and older changes may come
+    after newer ones.  A job that keeps its state resumes from its checkpoint.
+    """
+    folder = job_store_dir(spark, "stream_replay")
+    state = KeptState(spark, folder)
+    changes = feed_stream(spark, table_path(root, "event_feed"))
+    finished(start_refresh(changes, F.col("changeid"), state, root, f"{folder}/checkpoint"))
+    return program_results(state, open_context(spark, root))
