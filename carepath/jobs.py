@@ -17,7 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepath.plans import community_health, reports, rule_jobs, runs
+from carepath.plans import affected, community_health, reports, rule_jobs, runs, scheduled
 from carepath.sources import scan
 from carepath.streaming import refresh as streaming
 
@@ -99,6 +99,12 @@ JOBS: dict[str, Job] = {
     "backfill_then_refresh": runs.backfill_then_refresh,
     "missed_edits_refresh": runs.missed_edits_refresh,
     "outcome_report": reports.outcome_report,
+    "closure_summary": runs.closure_summary,
+    "affected_results": affected.affected_results,
+    # deliveries of event changes
+    "scheduled_runs": scheduled.scheduled_runs,
+    "restated_figures": scheduled.restated_figures,
+    "stream_replay": streaming.stream_replay,
     # streaming
     "change_feed_enrollments": streaming.change_feed_enrollments,
     "streaming_refresh": streaming.streaming_refresh,

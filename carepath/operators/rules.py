@@ -132,6 +132,9 @@ class Needs:
 class CaseState:
     """Current Column expressions of one case row, keyed by what they mean.
 
+    Expressions that later ones repeat are given names with ``define``; ``definitions``
+    lists them in order, each as a column that may use those before it.
+
     ``event(pick)`` is a struct ``(id, executiondate, lastupdated, created)``
     or NULL when the enrollment has no live event in the stage.
     ``cell(pick, code)`` is a struct ``(value, storedby, created,
@@ -148,6 +151,13 @@ class CaseState:
         self.element_ids = element_ids
         self.stage_ids = stage_ids
         self.run_ts = run_ts
+        self.definitions: list[Column] = []
+
+    def define(self, expression: Column) -> Column:
+        """Name an expression, so that it is planned and computed once."""
+        name = f"step_{len(self.definitions)}"
+        self.definitions.append(expression.alias(name))
+        return F.col(name)
 
     # -- reads
     def event(self, pick: Pick) -> Column:
@@ -202,7 +212,7 @@ class CaseState:
             expr = F.when(upsert & same, new_cell)
             if delete is not None:
                 expr = expr.when(delete & same, F.lit(None))
-            self.cells[(pick, c)] = expr.otherwise(old)
+            self.cells[(pick, c)] = self.define(expr.otherwise(old))
 
 
 def change_entry(target_id: Column, de_id: int, upsert: Column, value: Column,
@@ -248,7 +258,11 @@ class Rule:
                value: Column, stamp: Column, delete: Column | None = None,
                storedby: Column | None = None, created: Column | None = None) -> Column:
         storedby = storedby if storedby is not None else F.lit(AUTO)
+        upsert = state.define(upsert)
+        # Only where it is written: reading a malformed number fails the run.
+        value, stamp = (state.define(F.when(upsert, c)) for c in (value, stamp))
         created = created if created is not None else stamp
+        delete = state.define(delete) if delete is not None else None
         de = state.element(code)
         entry = change_entry(state.event(target).getField("id"), de, upsert, value,
                              storedby, created, stamp, delete)

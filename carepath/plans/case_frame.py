@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -113,6 +114,15 @@ def long_rows(tracker: Tracker, stage_ids: list[int], element_ids: list[int],
 
 
 def _agg_exprs(needs: Needs, res: Resolved) -> list[Column]:
+    return _aggregates(frozenset(needs.picks), frozenset(needs.cells), frozenset(needs.aggs),
+                       tuple(res.stage_ids.items()), tuple(res.element_ids.items()))
+
+
+@lru_cache(maxsize=32)
+def _aggregates(picks: frozenset, cells: frozenset, aggs: frozenset, stage_ids: tuple,
+                element_ids: tuple) -> list[Column]:
+    """The aggregates of a case row; kept, since building them takes many calls."""
+    needs, res = Needs(picks, cells, aggs), Resolved(0, dict(stage_ids), dict(element_ids))
     kind, stage, de = F.col("kind"), F.col("stage"), F.col(DE)
     ev, cell = F.col("ev"), F.col("cell")
     value = cell.getField("value")

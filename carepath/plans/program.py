@@ -57,12 +57,14 @@ def evaluate(tracker: Tracker, program: Program, run_ts: Column | str | None = N
     frame, _, res, ranks = build_case_frame(tracker, program.program_uid,
                                             program.rules, run_ts, scope,
                                             scope_early=scope_early)
-    entries = change_entries(program.rules, tuple(res.stage_ids.items()), tuple(res.element_ids.items()))
+    steps, entries = change_entries(program.rules, tuple(res.stage_ids.items()),
+                                    tuple(res.element_ids.items()))
 
     parts: list[DataFrame] = []
-    if entries is not None:
-        parts.append(frame.withColumn(RUN_TS, run_ts).select(F.explode(entries).alias("c")).select(
-            *[F.col(f"c.{n}").alias(n) for n in CHANGE_COLUMNS]))
+    if entries:
+        kept = F.filter(F.array(*entries), lambda x: x.isNotNull())
+        parts.append(frame.withColumn(RUN_TS, run_ts).select("*", *steps).select(F.explode(kept).alias("c"))
+                     .select(*[F.col(f"c.{n}").alias(n) for n in CHANGE_COLUMNS]))
     for rule in program.rules:
         if isinstance(rule, NumberEvents):
             de = res.element_ids.get(rule.target_code)
@@ -78,16 +80,17 @@ def evaluate(tracker: Tracker, program: Program, run_ts: Column | str | None = N
 
 
 @lru_cache(maxsize=32)
-def change_entries(rules: tuple[Rule, ...], stage_ids: tuple, element_ids: tuple) -> Column | None:
-    """What the rules change in one case row, as an array of change entries.
+def change_entries(rules: tuple[Rule, ...], stage_ids: tuple, element_ids: tuple
+                   ) -> tuple[list[Column], list[Column]]:
+    """The steps that rules compute over one case row, and the change entries made of them.
 
-    The expression takes thousands of calls to build and depends on nothing but the
-    arguments, so jobs that evaluate a program again and again share it.
+    They take thousands of calls to build and depend on nothing but the arguments, so
+    jobs that evaluate a program again and again share them.
     """
     needs = rules_needs(rules)
     state = case_state(needs, Resolved(0, dict(stage_ids), dict(element_ids)), F.col(RUN_TS))
     entries = [entry for rule in rules for entry in rule.apply(state)]
-    return F.filter(F.array(*entries), lambda x: x.isNotNull()) if entries else None
+    return state.definitions, entries
 
 
 def number_changes(ranked: DataFrame, de_id: int) -> DataFrame:

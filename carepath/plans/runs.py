@@ -244,3 +244,39 @@ def missed_edits_refresh(spark: SparkSession, root: str) -> DataFrame:
     recompute(run, ctx, program, found)
     run.finish(ctx.run_ts_text)
     return found
+
+
+# ------------------------------------------------------------ results for analysts
+#: Column of the summary, element and type; all cells are on the closure.
+SUMMARY = [
+    ("diagnosis", MH.DIAGNOSIS, "string"), ("category", MH.EVENT_CATEGORY, "string"),
+    ("symptoms", MH.SYMPTOM_CATEGORY, "string"), ("age", MH.AGE, "bigint"),
+    ("improvement", MH.IMPROVEMENT, "bigint"), ("days", MH.LENGTH_OF_INTERVENTION, "bigint"),
+    ("consultations", MH.CONSULTATIONS, "bigint"), ("followups", MH.FOLLOWUPS, "bigint"),
+    ("mean_gap", MH.MEAN_DAYS_BETWEEN, "double"), ("severity_change", MH.SEVERITY_CHANGE, "double"),
+    ("score_change", MH.SCORE_CHANGE, "double"), ("session_mode", MH.SESSION_MODE, "string"),
+    ("psychotropics", MH.UNDER_PSYCHOTROPICS, "boolean"), ("referred", MH.REFERRED, "boolean"),
+    ("referred_internally", MH.REFERRED_INTERNAL, "boolean"), ("beneficiaries", MH.TOTAL_BENEFICIARIES, "bigint"),
+    ("outcome", MH.CONDITION_AT_EXIT, "string"),
+]
+
+
+def first_closures(ctx: JobContext, tracker: Tracker) -> DataFrame:
+    """(programinstanceid, programstageinstanceid, executiondate) of each case's first live closure."""
+    visit = F.struct(F.col("executiondate").isNull().alias("undated"), "executiondate", PSI)
+    return (tracker.events([ctx.closure], live=True)
+            .join(program_enrollments(tracker, ctx.program_id), PI, "left_semi")
+            .groupBy(PI).agg(F.min(visit).alias("visit")).select(PI, f"visit.{PSI}", "visit.executiondate"))
+
+
+def closure_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One wide, typed row per closed case with all results of a fresh run of the program."""
+    state, ctx = open_job(spark, root, "closure_summary")
+    refresh(state, ctx, MH.mental_health_program(ctx.ids), DEFAULT_MARK, log_always=True)
+    elements = ctx.elements([code for _, code, _ in SUMMARY])
+    closures = first_closures(ctx, ctx.tracker)
+    cells = state.over(ctx.tracker).values([e for e in elements.values() if e is not None])
+    wide = (cells.join(closures.select(PSI), PSI, "left_semi").groupBy(PSI)
+            .agg(*(F.max(F.when(F.col(DE) == elements[code], F.col("value"))).alias(name) for name, code, _ in SUMMARY)))
+    return closures.join(wide, PSI, "left").select(
+        PI, F.to_date("executiondate").alias("closed"), *(F.col(name).cast(kind) for name, _, kind in SUMMARY))

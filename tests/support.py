@@ -11,7 +11,8 @@ from pathlib import Path
 import duckdb
 
 TABLES = ["program", "programstage", "dataelement", "programinstance", "programstageinstance",
-          "trackedentitydatavalue", "rule_runs", "rule_settings", "archived_event", "archived_value"]
+          "trackedentitydatavalue", "rule_runs", "rule_settings", "archived_event", "archived_value",
+          "event_feed"]
 
 
 def data_dir() -> Path:

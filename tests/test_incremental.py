@@ -8,8 +8,8 @@ from builder import C, X, TrackerBuilder, day, de
 
 from carepath.plans import mental_health as MH
 from carepath.plans.context import open_context
+from carepath.plans.kept import KeptState
 from carepath.plans.runs import refresh
-from carepath.plans.store import TableStore
 
 MARK = dt.datetime(2023, 12, 31, 0, 0, 0)
 
@@ -32,19 +32,18 @@ def test_mark_selection(spark, tmp_path):
     b.event(33, 3, X, day(9))
     root = b.write(spark, str(tmp_path / "extract"))
 
-    store = TableStore(spark, str(tmp_path / "store"), seed=root)
-    ctx = open_context(spark, root, tracker=store.tracker())
-    result = refresh(store, ctx, MH.mental_health_program(), label="incremental")
+    state, ctx = KeptState(spark, str(tmp_path / "store")), open_context(spark, root)
+    result = refresh(state, ctx, MH.mental_health_program())
     assert sorted(r[0] for r in result.processed.collect()) == [3]
     rows = {(r.programstageinstanceid, r.dataelementid): r.value
             for r in result.changes.collect()}
     assert rows[(30, de(76))] == "1" and rows[(32, de(76))] == "2"
     assert (31, de(76)) not in rows
     cells = {(r[0], r[1]): r[2] for r in
-             store.tracker().values().select("programstageinstanceid", "dataelementid",
+             state.over(ctx.tracker).values().select("programstageinstanceid", "dataelementid",
                                              "value").collect()}
     assert cells[(31, de(76))] == "2"
-    runs = store.tracker().rule_runs.orderBy("id").collect()
+    runs = state.over(ctx.tracker).rule_runs.orderBy("id").collect()
     assert [r.id for r in runs] == [1, 2]
 
 
@@ -53,8 +52,7 @@ def test_no_change_means_no_log_row(spark, tmp_path):
     b.enrollment(1)
     b.event(10, 1, C, day(2), lastupdated=MARK)
     root = b.write(spark, str(tmp_path / "extract"))
-    store = TableStore(spark, str(tmp_path / "store"), seed=root)
-    ctx = open_context(spark, root, tracker=store.tracker())
-    result = refresh(store, ctx, MH.mental_health_program(), label="incremental")
-    assert result.version is None and result.processed.count() == 0
-    assert store.commits() == []
+    state, ctx = KeptState(spark, str(tmp_path / "store")), open_context(spark, root)
+    result = refresh(state, ctx, MH.mental_health_program())
+    assert not result.logged and result.processed.count() == 0
+    assert state.runs() == []

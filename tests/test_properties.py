@@ -15,8 +15,8 @@ from support import extract
 from carepath.plans import mental_health as MH
 from carepath.plans.context import open_context
 from carepath.plans.program import evaluate
+from carepath.plans.kept import KeptState
 from carepath.plans.runs import backfill, marker_set, refresh
-from carepath.plans.store import TableStore
 from carepath.functions.stamps import DEFAULT_MARK
 
 KEY = ["programstageinstanceid", "dataelementid"]
@@ -44,25 +44,24 @@ def test_partitioning_does_not_change_results(spark):
 
 def test_rerun_and_incremental_match_full_refresh(spark, tmp_path):
     root = extract("sf0.001")
-    store = TableStore(spark, str(tmp_path / "store"), seed=root)
+    store = KeptState(spark, str(tmp_path / "store"))
     program = MH.mental_health_program()
 
-    ctx = open_context(spark, root, tracker=store.tracker())
-    first = refresh(store, ctx, program, mark=DEFAULT_MARK, log_always=True, label="full")
-    after_full = _values(store.tracker())
-    assert first.version == 1
+    ctx = open_context(spark, root)
+    first = refresh(store, ctx, program, mark=DEFAULT_MARK, log_always=True)
+    after_full = _values(store.over(ctx.tracker))
+    assert first.logged and len(store.runs()) == 1
 
     # A second full refresh leaves the same values.
-    ctx = open_context(spark, root, tracker=store.tracker())
-    refresh(store, ctx, program, mark=DEFAULT_MARK, log_always=True, label="again")
-    assert _values(store.tracker()) == after_full
+    ctx = open_context(spark, root)
+    refresh(store, ctx, program, mark=DEFAULT_MARK, log_always=True)
+    assert _values(store.over(ctx.tracker)) == after_full
 
     # The run log now ends at the run time, so nothing changed since: no run.
-    ctx = open_context(spark, root, tracker=store.tracker())
-    quiet = refresh(store, ctx, program, label="incremental")
-    assert quiet.version is None
-    runs = store.tracker().rule_runs.count()
-    assert runs == ctx.tracker.rule_runs.count()
+    ctx = open_context(spark, root)
+    quiet = refresh(store, ctx, program)
+    assert not quiet.logged
+    assert store.over(ctx.tracker).rule_runs.count() == ctx.tracker.rule_runs.count() + 2
 
 
 def test_incremental_chain_equals_full_refresh(spark, tmp_path):
@@ -70,41 +69,38 @@ def test_incremental_chain_equals_full_refresh(spark, tmp_path):
     root = extract("sf0.001")
     program = MH.mental_health_program()
 
-    full = TableStore(spark, str(tmp_path / "full"), seed=root)
-    refresh(full, open_context(spark, root, tracker=full.tracker()), program,
-            mark=DEFAULT_MARK, log_always=True, label="full")
+    full = KeptState(spark, str(tmp_path / "full"))
+    ctx = open_context(spark, root)
+    refresh(full, ctx, program, mark=DEFAULT_MARK, log_always=True)
 
-    chain = TableStore(spark, str(tmp_path / "chain"), seed=root)
-    ctx = open_context(spark, root, tracker=chain.tracker())
-    refresh(chain, ctx, program, label="incremental")
+    chain = KeptState(spark, str(tmp_path / "chain"))
+    ctx = open_context(spark, root)
+    refresh(chain, ctx, program)
     # Every event is newer than the default mark, so this run sees the rest.
-    ctx = open_context(spark, root, tracker=chain.tracker())
-    refresh(chain, ctx, program, mark=DEFAULT_MARK, log_always=True, label="catch-up")
+    ctx = open_context(spark, root)
+    refresh(chain, ctx, program, mark=DEFAULT_MARK, log_always=True)
 
-    assert _values(chain.tracker()) == _values(full.tracker())
+    assert _values(chain.over(ctx.tracker)) == _values(full.over(ctx.tracker))
 
 
 def test_backfill_runs_once(spark, tmp_path):
     root = extract("sf0.001")
-    store = TableStore(spark, str(tmp_path / "store"), seed=root)
-    ctx = open_context(spark, root, tracker=store.tracker())
+    store = KeptState(spark, str(tmp_path / "store"))
+    ctx = open_context(spark, root)
     assert not marker_set(ctx.tracker)
-    changes, version = backfill(store, ctx)
-    assert version is not None and changes.count() > 0
-    ctx = open_context(spark, root, tracker=store.tracker())
-    assert marker_set(ctx.tracker)
-    again, version = backfill(store, ctx)
-    assert version is None and again.count() == 0
+    assert backfill(store, ctx).count() > 0
+    assert marker_set(store.over(ctx.tracker))
+    assert backfill(store, ctx) is None
 
 
 def test_event_stamps_rise_to_upserted_stamps(spark, tmp_path):
     root = extract("sf0.001")
-    store = TableStore(spark, str(tmp_path / "store"), seed=root)
-    ctx = open_context(spark, root, tracker=store.tracker())
+    store = KeptState(spark, str(tmp_path / "store"))
+    ctx = open_context(spark, root)
     result = refresh(store, ctx, MH.mental_health_program(), mark=DEFAULT_MARK,
-                     log_always=True, label="full")
+                     log_always=True)
     newest = (result.changes.filter(F.col("op") == "upsert")
               .groupBy("programstageinstanceid").agg(F.max("lastupdated").alias("u")))
-    events = store.tracker().events().select("programstageinstanceid", "lastupdated")
+    events = store.over(ctx.tracker).events().select("programstageinstanceid", "lastupdated")
     below = newest.join(events, "programstageinstanceid").filter(F.col("lastupdated") < F.col("u"))
     assert below.count() == 0

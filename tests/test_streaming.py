@@ -13,15 +13,19 @@ from carepath.functions.stamps import DEFAULT_MARK
 from carepath.plans import mental_health as MH
 from carepath.plans.case_frame import program_enrollments
 from carepath.plans.context import open_context
+from carepath.plans.kept import KeptState
 from carepath.plans.runs import refresh
-from carepath.plans.store import TableStore
 from carepath.sources.tracker import Tracker, table_path
 from carepath.streaming.refresh import (
+    event_stream,
+    feed_stream,
     feed_summary,
-    processed_enrollments,
+    finished,
+    newest_stamp,
+    program_results,
     refresh_batch,
     run_change_feed,
-    run_streaming_refresh,
+    start_refresh,
 )
 
 KEY = ["programstageinstanceid", "dataelementid"]
@@ -67,34 +71,47 @@ def test_change_feed_counts_copies_once(spark, tmp_path):
     assert got == want
 
 
+def _texts(state, ctx):
+    return sorted(tuple(r) for r in state.over(ctx.tracker).values().select(*KEY, "value").collect())
+
+
 def test_streaming_refresh_matches_full_refresh(spark, tmp_path):
     root = extract("sf0.001")
-    landing = _flat(spark, _land(spark, root, str(tmp_path / "landing"), 2),
-                    str(tmp_path / "feed"))
-    store = TableStore(spark, str(tmp_path / "store"), seed=root)
-    ckpt = str(tmp_path / "ckpt")
-    q = run_streaming_refresh(spark, root, store, landing, ckpt, max_files_per_trigger=2)
-    q.awaitTermination()
-    batches = store.applied_batches()
+    landing = _flat(spark, _land(spark, root, str(tmp_path / "landing"), 2), str(tmp_path / "feed"))
+    state, ctx = KeptState(spark, str(tmp_path / "store")), open_context(spark, root)
+    finished(start_refresh(event_stream(spark, landing, max_files_per_trigger=2), newest_stamp(), state, root,
+                           str(tmp_path / "ckpt")))
+    batches = [r.batch for r in state.runs()]
     assert len(batches) >= 2
 
-    # Replaying a committed batch changes nothing.
-    version = store.commits()[-1]
-    feed = spark.read.parquet(landing).select("programinstanceid")
-    assert not refresh_batch(store, root, MH.mental_health_program(), feed, sorted(batches)[0])
-    assert store.commits()[-1] == version
-
-    full = TableStore(spark, str(tmp_path / "full"), seed=root)
-    refresh(full, open_context(spark, root, tracker=full.tracker()),
-            MH.mental_health_program(), mark=DEFAULT_MARK, log_always=True, label="full")
-
-    def values(s):
-        return sorted(tuple(r) for r in s.tracker().values().select(*KEY, "value").collect())
-
-    assert values(store) == values(full)
-    t = Tracker.load(spark, root)
-    ctx = open_context(spark, root, tracker=t)
-    expected = t.events().select("programinstanceid").distinct().join(
-        program_enrollments(t, ctx.program_id), "programinstanceid", "left_semi")
-    assert sorted(r[0] for r in processed_enrollments(store).collect()) == \
-        sorted(r[0] for r in expected.collect())
+    # Replaying a batch changes nothing.
+    feed = spark.read.parquet(landing)
+    assert not refresh_batch(state, root, MH.mental_health_program(), feed, newest_stamp(), batches[0])
+    assert len(state.runs()) == len(batches)
+
+    full = KeptState(spark, str(tmp_path / "full"))
+    refresh(full, ctx, MH.mental_health_program(), mark=DEFAULT_MARK, log_always=True)
+    assert _texts(state, ctx) == _texts(full, ctx)
+    expected = ctx.tracker.events().select("programinstanceid").distinct().join(
+        program_enrollments(ctx.tracker, ctx.program_id), "programinstanceid", "left_semi")
+    assert {r.programinstanceid for r in state.rows("processed").collect()} == {r[0] for r in expected.collect()}
+
+
+def test_change_files_in_any_order_with_a_restart(spark, tmp_path):
+    root, ctx = extract("sf0.001"), open_context(spark, extract("sf0.001"))
+    feed = spark.read.parquet(table_path(root, "event_feed"))
+    once = KeptState(spark, str(tmp_path / "once"))
+    finished(start_refresh(feed_stream(spark, table_path(root, "event_feed")), F.col("changeid"), once, root,
+                           str(tmp_path / "checkpoint-once")))
+
+    # Newest changes first, in three files of which the last comes after a stop; some rows twice.
+    split, landing = KeptState(spark, str(tmp_path / "split")), str(tmp_path / "files")
+    parts = [feed.where("changeid % 3 = 2"), feed.where("changeid % 3 = 1"), feed.where("changeid % 3 = 0 or changeid % 7 = 0")]
+    for some in (parts[:2], parts[2:]):
+        for part in some:
+            part.orderBy(F.desc("changeid")).coalesce(1).write.mode("append").parquet(landing)
+        finished(start_refresh(feed_stream(spark, landing, 1), F.col("changeid"), split, root,
+                               str(tmp_path / "checkpoint-split")))
+    assert len(split.runs()) == 3
+    results = [sorted(map(tuple, program_results(s, ctx).collect())) for s in (once, split)]
+    assert results[0] == results[1] and results[0]
