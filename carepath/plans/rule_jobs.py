@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carepath.operators import legacy as LG
+from carepath.operators.events import join_groups
 from carepath.operators.scores import child_score_changes
 from carepath.plans import mental_health as MH
 from carepath.plans.case_frame import program_enrollments
@@ -129,7 +130,7 @@ def child_score_for(ctx: JobContext, scope: DataFrame | None = None) -> DataFram
     enrollments = program_enrollments(t, ctx.program_id)
     if scope is not None:
         enrollments = enrollments.join(scope.select(PI), PI, "left_semi")
-    events = t.events([ctx.consultation]).select(PSI, PI).join(enrollments, PI, "left_semi")
+    events = join_groups(t.events([ctx.consultation]).select(PSI, PI), enrollments).select(PSI, PI)
     items = [i for i in ctx.elements(CHILD_ITEMS_SUMMED).values() if i is not None]
     known = ctx.elements([MH.AGE, CHILD_ITEM_NINE])
     return child_score_changes(
@@ -159,8 +160,7 @@ def legacy_copy_count(spark: SparkSession, root: str) -> DataFrame:
     ctx = open_context(spark, root)
     t = ctx.tracker
     enrollments = program_enrollments(t, ctx.program_id)
-    ev = t.events([ctx.consultation, ctx.first_visit]).select(PI, "programstageid") \
-        .join(enrollments, PI, "left_semi")
+    ev = join_groups(t.events([ctx.consultation, ctx.first_visit]).select(PI, "programstageid"), enrollments)
     cl = t.events([ctx.closure]).select(PSI, PI).join(enrollments, PI, "left_semi")
     counts = {ctx.element(MH.FOLLOWUPS): [ctx.consultation],
               ctx.element(MH.CONSULTATIONS): [ctx.consultation, ctx.first_visit]}

@@ -51,7 +51,9 @@ def scan_report(tracker: Tracker) -> DataFrame:
                                           F.count(F.when(F.col("_n") > 1, 1)))))
         refs = REFERENCES.get(table, [])
         if refs:
-            probe = distinct
+            # Rows are counted per reference before the joins, so a frequent parent is one row there.
+            columns = [col for col, _, _ in refs]
+            probe = per_key if columns == key else distinct.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
             missing = F.lit(False)
             for i, (col, ref_table, ref_key) in enumerate(refs):
                 keys = tracker.table(ref_table).select(F.col(ref_key).alias(col)) \
@@ -59,7 +61,7 @@ def scan_report(tracker: Tracker) -> DataFrame:
                     .withColumn(f"_found{i}", F.lit(True))
                 probe = probe.join(keys, col, "left")
                 missing = missing | F.col(f"_found{i}").isNull()
-            parts.append(probe.agg(*_metric(table, "orphans", F.count(F.when(missing, 1)))))
+            parts.append(probe.agg(*_metric(table, "orphans", F.sum(F.when(missing, F.col("_n")).otherwise(0)))))
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
