@@ -3,8 +3,8 @@
 Both models predict the next byte of a word from the seven before it.  Their
 counts come from labelled documents, toxic ones for one model and ordinary ones
 for the other.  Where a class has seen little, both fall back on the same
-continuation counts: in how many different places of the whole corpus a shorter
-run of bytes goes on that way.  So a rare form of an expression is judged by what
+continuation counts: in how many different places of the whole corpus a run of
+five bytes goes on that way.  So a rare form of an expression is judged by what
 it shares with known ones, and text that neither class knows favours neither.
 
 Log-likelihoods are compared per byte over the whole text, and for each word.  A
@@ -27,6 +27,7 @@ from carepath.llm.scratch import read_table, saved
 from carepath.llm.words import WordTable, byte_grams, split_words, sums_by_row, text_slices
 
 ORDER = 8
+BACKOFF = 6
 DISCOUNT = 0.75
 PREDICTED_FROM = 0.3
 
@@ -87,7 +88,7 @@ def _distinct_grams(batches):
             slot = (words.hashes % np.uint64(len(seen_words))).astype(np.int64)
             new = np.flatnonzero(seen_words[slot] != words.hashes)
             seen_words[slot] = words.hashes
-            codes, _ = byte_grams(words.data, words.starts[new], words.ends[new], ORDER)
+            codes, _ = byte_grams(words.data, words.starts[new], words.ends[new], BACKOFF)
             codes = np.setdiff1d(codes, known)
             known = np.union1d(known if len(known) < 1 << 21 else known[:0], codes)
             yield pa.RecordBatch.from_arrays([pa.array(codes)], names=["gram"])
@@ -96,7 +97,7 @@ def _distinct_grams(batches):
 def _continuations(documents: DataFrame) -> DataFrame:
     """How many different bytes precede each shorter run in the corpus: (short, before)."""
     grams = documents.select("text").mapInArrow(_distinct_grams, "gram long").distinct()
-    short = F.col("gram").bitwiseAND((1 << 8 * (ORDER - 1)) - 1)
+    short = F.col("gram").bitwiseAND((1 << 8 * (BACKOFF - 1)) - 1)
     return grams.groupBy(short.alias("short")).agg(F.count("*").alias("before"))
 
 
@@ -159,7 +160,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame,
     continuations = saved(_continuations(documents), "continuations")
     context = F.shiftright("short", 8).alias("context")
     totals = continuations.groupBy(context).agg(F.sum("before").alias("all_before"))
-    short = F.col("gram").bitwiseAND((1 << 8 * (ORDER - 1)) - 1)
+    short = F.col("gram").bitwiseAND((1 << 8 * (BACKOFF - 1)) - 1)
     table = (counts.withColumn("short", short).join(continuations, "short")
              .withColumn("context", F.shiftright("short", 8)).join(totals, "context")
              .select("gram", "toxic", "ordinary",
