@@ -14,7 +14,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns (node, component), one row per node that has an edge.  In each round
     every node points to its smallest neighbour if that is smaller than itself;
     following the pointers gives trees, each tree becomes one node, and edges
-    inside it vanish.  The number of nodes at least halves each round.
+    inside it vanish.  Most nodes disappear in each round.
     """
     edges = saved(edges.where("a <> b").select("a", "b").distinct(), "edges")
     labels = None
