@@ -17,7 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepath.plans import affected, community_health, reports, rule_jobs, runs, scheduled
+from carepath.plans import affected, community_health, group_sessions, reports, rule_jobs, runs, scheduled, upgrade
 from carepath.sources import scan
 from carepath.streaming import refresh as streaming
 
@@ -87,6 +87,7 @@ JOBS: dict[str, Job] = {
     "legacy_program": runs.legacy_program,
     # a site's own program
     "custom_program": community_health.custom_program,
+    "rules_from_sql": group_sessions.group_session_figures,
     # writing runs
     "upsert_values": runs.upsert_values,
     "legacy_upsert": runs.legacy_upsert,
@@ -101,6 +102,7 @@ JOBS: dict[str, Job] = {
     "outcome_report": reports.outcome_report,
     "closure_summary": runs.closure_summary,
     "affected_results": affected.affected_results,
+    "rules_upgrade": upgrade.rules_upgrade,
     # deliveries of event changes
     "scheduled_runs": scheduled.scheduled_runs,
     "restated_figures": scheduled.restated_figures,
