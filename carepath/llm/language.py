@@ -1,13 +1,14 @@
 """Language identification with a bit-sliced Bloom filter of byte n-grams.
 
 One table serves all languages: bit l of a slot belongs to language l's Bloom
-filter.  Combining an n-gram's slots with AND gives the set of all languages that
+filter, and a slot has a 64-bit word for each 64 languages.  Combining an n-gram's slots with AND gives the set of all languages that
 contain it.  For each text the n-grams of every language are counted, the count
 that false positives alone would give is taken off, and the highest count wins.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,7 +35,7 @@ def _slots(grams: np.ndarray) -> list[np.ndarray]:
 
 @dataclass
 class LanguageModel:
-    """``filters`` holds a bit for each of ``languages`` (64 at most) in every slot."""
+    """``filters`` holds a bit for each of ``languages`` in every slot, 64 to a row."""
 
     languages: list[str]
     filters: np.ndarray
@@ -42,27 +43,26 @@ class LanguageModel:
     @classmethod
     def of(cls, languages: list[str], grams: np.ndarray, owners: np.ndarray) -> LanguageModel:
         """Put each gram into the filter of the language at position ``owners``."""
-        if len(languages) > 64:
-            raise ValueError("a slot has room for 64 languages")
-        filters = np.zeros(SLOTS, np.uint64)
+        filters = np.zeros((-(-len(languages) // 64), SLOTS), np.uint64)
         for slots in _slots(grams):
-            np.bitwise_or.at(filters, slots, np.uint64(1) << owners.astype(np.uint64))
+            np.bitwise_or.at(filters, (owners >> 6, slots), np.uint64(1) << (owners & 63).astype(np.uint64))
         return cls(languages, filters)
 
+    def _bits(self, rows: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+        """For each language its bit in every column of ``rows``."""
+        return (rows[k >> 6] >> np.uint64(k & 63) & np.uint64(1) for k in range(len(self.languages)))
+
     @property
     def false_positives(self) -> np.ndarray:
         """How often a foreign n-gram passes each language's filter."""
-        return np.array([np.mean(self.filters >> np.uint64(k) & np.uint64(1)) ** PROBES
-                         for k in range(len(self.languages))])
+        return np.array([np.mean(bits) ** PROBES for bits in self._bits(self.filters)])
 
     def word_counts(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Per word: n-grams that each language contains, and n-grams in all."""
         codes, bounds = byte_grams(data, starts, ends, SIZE)
-        found = np.full(len(codes), np.iinfo(np.uint64).max, np.uint64)
-        for slots in _slots(codes):
-            found &= self.filters[slots]
-        each = [np.add.reduceat((found >> np.uint64(k) & np.uint64(1)).astype(np.int64), bounds[:-1])
-                for k in range(len(self.languages))]
+        slots = _slots(codes)
+        found = [np.bitwise_and.reduce([row[at] for at in slots]) for row in self.filters]
+        each = [np.add.reduceat(bits.astype(np.int64), bounds[:-1]) for bits in self._bits(found)]
         return np.column_stack([*each, np.diff(bounds)])
 
 
@@ -92,7 +92,7 @@ def fit_languages(documents: DataFrame, labels: DataFrame, rows_per_language: in
     labels = labels.where("lang is not null")
     languages = [r[0] for r in labels.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()]
     if not languages:
-        return LanguageModel([], np.zeros(SLOTS, np.uint64))
+        return LanguageModel([], np.zeros((0, SLOTS), np.uint64))
     sample = labelled_sample(documents, labels, "lang", languages, rows_per_language)
     counts = (sample.select("text", "label").mapInArrow(_gram_counts, "gram long, label string, n long")
               .groupBy("gram", "label").agg(F.sum("n").alias("n")))
