@@ -29,6 +29,8 @@ from carepath.llm.words import Words, split_words, text_slices, word_grams
 SEED_WORDS = 3
 SEED_SPREAD = 4
 FILTER_BITS = 1 << 24
+# Cells of the tables in which pairs are aligned together.
+ALIGNED_CELLS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -196,15 +198,17 @@ def _padded(lists: list[np.ndarray], filler: int) -> np.ndarray:
 
 
 def _align(batches):
+    """Align pairs of similar length together, so that none is padded to a much longer one."""
     for batch in batches:
-        scores = []
-        for start in range(0, len(batch), 256):
-            part = batch.slice(start, 256)
-            scores.append(alignment_scores(
-                *([x.values.to_numpy() for x in part.column(name)] for name in ("item", "words"))))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(np.concatenate([np.zeros(0), *scores]))],
-            names=["doc_id", "item_id", "score"])
+        lengths = pc.list_value_length(batch.column("words")).to_numpy()
+        order, scores, start = np.argsort(-lengths, kind="stable"), np.zeros(len(batch)), 0
+        while start < len(batch):
+            rows = order[start:start + max(1, ALIGNED_CELLS // max(1, int(lengths[order[start]])))]
+            scores[rows] = alignment_scores(
+                *([batch.column(name)[int(k)].values.to_numpy() for k in rows] for name in ("item", "words")))
+            start += len(rows)
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(scores)],
+                                         names=["doc_id", "item_id", "score"])
 
 
 def contaminated_documents(documents: DataFrame, items: DataFrame,
