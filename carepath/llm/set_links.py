@@ -11,7 +11,8 @@ these, links and groups are found without comparing all pairs:
 3. Only buckets that still hold several groups are looked at again.  There, the
    members outside the bucket's largest group are compared with the members of
    other groups.  Bitmaps, set sizes and the triangle inequality over the known
-   distances to a common centre rule most of those pairs out.
+   distances to a common centre rule most of those pairs out.  Most buckets have
+   few members: their pairs are named first, and bitmaps are looked up once a pair.
 4. Pairs that are left are confirmed on their full sets.
 
 Texts are read whole, null texts are empty, and documents without words are
@@ -37,6 +38,8 @@ from carepath.llm.words import mix, split_words, text_slices, word_grams
 _SIGNED = [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("sum", pa.int64()),
            ("mixed", pa.int64()), ("keys", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64()))]
 _SAME = ["n_shingles", "sum", "mixed"]
+#: In buckets of so many members, ids are paired before any bitmap is moved.
+FEW_MEMBERS = 16
 
 
 class LinkSettings(Protocol):
@@ -142,7 +145,7 @@ def linked_groups(documents: DataFrame, settings: LinkSettings) -> DataFrame:
     buckets = saved(members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
     members = saved(members.join(buckets, "key"), "members")
     ranks = saved(members.groupBy("doc_id").agg(F.sum("n").alias("rank")), "ranks")
-    profiles = saved(unique.join(ranks, "doc_id"), "profiles")
+    profiles = saved(unique.select("doc_id", "n_shingles", "sketch").join(ranks, "doc_id", "semi"), "profiles")
     texts = saved(whole.join(ranks, "doc_id", "semi").select("doc_id", "text"), "texts")
 
     best = F.struct(F.col("rank"), -F.col("doc_id"))
@@ -198,9 +201,44 @@ def _remaining_pairs(members: DataFrame, groups: DataFrame, compared: DataFrame,
                   .groupBy("key").agg(F.count("*").alias("groups"), F.max_by(
                       "component", F.struct("size", "component")).alias("main"))
                   .where("groups > 1").select("key", "main"), "mixed")
-    blocks = F.ceil(F.col("n") / settings.block).cast("int")
     centre = compared.select(F.col("b").alias("doc_id"), F.col("a").alias("centre"), "alike")
-    placed = (named.join(mixed, "key").join(profiles, "doc_id").join(centre, "doc_id", "left")
+    facts = profiles.join(centre, "doc_id", "left")
+    members = named.join(mixed, "key")
+    pairs = (_pairs_of_few(members.where(F.col("n") <= FEW_MEMBERS), facts, settings)
+             .unionByName(_pairs_of_many(members.where(F.col("n") > FEW_MEMBERS), facts, settings)))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _facts_of(facts: DataFrame, side: str) -> DataFrame:
+    names = {"doc_id": side, "sketch": f"sketch_{side}", "n_shingles": f"size_{side}",
+             "centre": f"centre_{side}", "alike": f"alike_{side}"}
+    return facts.select(*(F.col(c).alias(n) for c, n in names.items()))
+
+
+def _undecided(settings: LinkSettings) -> Column:
+    """Whether what is known of sides a and b leaves room for a link that wasn't looked at yet."""
+    reach = 1 - settings.threshold_percent / 100 + 1e-9
+    apart = F.coalesce((F.col("centre_a") == F.col("centre_b"))
+                       & (F.abs(F.col("alike_a") - F.col("alike_b")) > reach), F.lit(False))
+    known = F.coalesce((F.col("centre_a") == F.col("b")) | (F.col("centre_b") == F.col("a")),
+                       F.lit(False))
+    return ~known & ~apart & _may_link(settings)
+
+
+def _pairs_of_few(members: DataFrame, facts: DataFrame, settings: LinkSettings) -> DataFrame:
+    """Likely pairs in small buckets; two documents often share many, and are looked at once."""
+    a, b = (members.select("key", F.col("doc_id").alias(side), F.col("component").alias(f"group_{side}"))
+            for side in "ab")
+    pairs = a.join(b, "key").where("a < b and group_a <> group_b").select("a", "b").distinct()
+    return (pairs.join(_facts_of(facts, "b"), "b").join(_facts_of(facts, "a"), "a")
+            .where(_undecided(settings)).select("a", "b"))
+
+
+def _pairs_of_many(members: DataFrame, facts: DataFrame, settings: LinkSettings) -> DataFrame:
+    """Likely pairs in large buckets, cut into blocks."""
+    blocks = F.ceil(F.col("n") / settings.block).cast("int")
+    keys = members.groupBy("doc_id").agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    placed = (members.join(keys, "doc_id").join(facts, "doc_id")
               .withColumn("own", F.pmod(F.hash("doc_id"), blocks))
               .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))))
 
@@ -211,15 +249,9 @@ def _remaining_pairs(members: DataFrame, groups: DataFrame, compared: DataFrame,
         return placed.select("key", F.col(i).alias("i"), F.col(j).alias("j"),
                              *(F.col(c).alias(n) for c, n in columns.items()))
 
-    reach = 1 - settings.threshold_percent / 100 + 1e-9
-    apart = F.coalesce((F.col("centre_a") == F.col("centre_b"))
-                       & (F.abs(F.col("alike_a") - F.col("alike_b")) > reach), F.lit(False))
-    known = F.coalesce((F.col("centre_a") == F.col("b")) | (F.col("centre_b") == F.col("a")),
-                       F.lit(False))
     other_group = (F.col("group_b") == F.col("main_b")) | (F.col("group_a") < F.col("group_b"))
     first_shared = F.array_intersect("keys_a", "keys_b")[0] == F.col("key")
     outside = side("a", "own", "other").where("group_a <> main_a")
     return (outside.join(side("b", "other", "own"), ["key", "i", "j"])
-            .where(other_group & (F.col("group_a") != F.col("group_b")) & ~known & ~apart
-                   & _may_link(settings) & first_shared)
-            .select("a", "b").distinct())
+            .where(other_group & (F.col("group_a") != F.col("group_b")) & _undecided(settings) & first_shared)
+            .select("a", "b"))

@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from carepath.llm import near_duplicates, shingle_join
+from carepath.llm import near_duplicates, set_links, shingle_join
 
 SCHEMA = "doc_id long, text string, key string, row long, component string"
 
@@ -52,6 +52,14 @@ def test_groups_equal_all_pairs(spark, find, size, percent):
     assert find(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+@pytest.mark.parametrize("few", [1, 10 ** 6])
+def test_small_and_large_buckets_give_the_same_links(spark, monkeypatch, few):
+    monkeypatch.setattr(set_links, "FEW_MEMBERS", few)
+    texts = made_up_texts()
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == groups_by_all_pairs(texts, 4, 80)
+
+
 def test_repeated_id_counts_as_one_of_its_texts(spark):
     rows = [(1, "a b c d e f g h"), (1, "i j k l m n o p"), (2, "a b c d e f g h"), (3, "i j k l m n o p")]
     found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
