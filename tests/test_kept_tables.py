@@ -51,6 +51,19 @@ def test_all_cells_are_written_anew_from_time_to_time(spark, tmp_path, monkeypat
     assert [found[c[0], c[1]] for c in cells] == [f"new {k}" for k in range(5)]
 
 
+def test_merge_leaves_out_kept_cells_of_other_events(spark, tmp_path, monkeypatch):
+    read, cells_of = [], KeptState.cells
+    monkeypatch.setattr(KeptState, "cells", lambda *args, **named: read.append(cells_of(*args, **named)) or read[-1])
+    source = Tracker.load(spark, extract("sf0.001"))
+    state, events = KeptState(spark, str(tmp_path)), source.values().select(KEY[0]).distinct().limit(2).collect()
+    for event in events:
+        run = state.begin("job")
+        apply_changes(run, source, _change(source.values().where(F.col(KEY[0]) == event[0]), "new"), keep_stamps=True)
+        run.finish()
+    assert read[0] is None and read[1].isEmpty()
+    assert {r[0] for r in state.cells().select(KEY[0]).collect()} == {event[0] for event in events}
+
+
 def test_few_cases_are_read_without_shuffling_whole_tables(spark, tmp_path):
     source = Tracker.load(spark, extract("sf0.001"))
     state = KeptState(spark, str(tmp_path))
