@@ -8,7 +8,10 @@ Each document gets MinHash samples of its set.  Some samples together make a
 band; documents that agree on a band are candidates.  The samples are also
 folded into an odd sketch: a small bitmap in which each sample flips one bit.
 The population count of two sketches' XOR estimates their similarity, which
-spares most candidates the comparison of their full sets.
+spares most candidates the comparison of their full sets.  Beside the sketch stands
+a bitmap of the set itself, whose differing bits bound the overlap from above: of many
+edited copies of one text, most pairs are just below the threshold, where an estimate
+can't tell, but the bound can.
 :mod:`carepath.llm.set_links` does the rest, and says how odd rows are treated.
 """
 
@@ -23,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepath.llm.scratch import read_table
-from carepath.llm.set_links import differing_bits, linked_groups
+from carepath.llm.set_links import bitmaps_may_link, differing_bits, linked_groups, parity_bitmap
 from carepath.llm.words import mix
 
 SKETCH_BITS = 4096
@@ -66,7 +69,8 @@ class Settings:
         return math.ceil(expected(least) + math.hypot(sampled, placed))
 
     def may_link(self) -> Column:
-        return differing_bits(SKETCH_BITS // 64) <= self.sketch_limit
+        return (bitmaps_may_link(self.threshold_percent, start=SKETCH_BITS // 64)
+                & (differing_bits(SKETCH_BITS // 64) <= self.sketch_limit))
 
     def signer(self):
         random = np.random.default_rng(7)
@@ -86,7 +90,8 @@ class Settings:
                 keys = mix(keys + groups[:, k] + band_codes)
             flips = mix(least + sample_codes) % np.uint64(SKETCH_BITS)
             odd = np.bincount(flips.astype(np.int64), minlength=SKETCH_BITS) % 2
-            return keys.view(np.int64), np.packbits(odd.astype(np.uint8)).view(np.int64)
+            sketch = np.packbits(odd.astype(np.uint8)).view(np.int64)
+            return keys.view(np.int64), np.concatenate([sketch, parity_bitmap(shingles)])
 
         return sign
 

@@ -40,6 +40,7 @@ _SIGNED = [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("sum", pa.int64(
 _SAME = ["n_shingles", "sum", "mixed"]
 #: In buckets of so many members, ids are paired before any bitmap is moved.
 FEW_MEMBERS = 16
+BITMAP_BITS = 2048
 
 
 class LinkSettings(Protocol):
@@ -76,11 +77,27 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
                 yield mix(np.sum(own * powers, dtype=np.uint64, keepdims=True)) if count else own
 
 
-def differing_bits(words: int) -> Column:
-    """Bits that differ between sketch_a and sketch_b, both of so many 64-bit words."""
+def differing_bits(words: int, start: int = 0) -> Column:
+    """Bits that differ between sketch_a and sketch_b, over so many 64-bit words from ``start`` on."""
     return reduce(lambda a, b: a + b,
                   [F.bit_count(F.col("sketch_a")[k].bitwiseXOR(F.col("sketch_b")[k]))
-                   for k in range(words)])
+                   for k in range(start, start + words)])
+
+
+def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
+    """For each bit whether an odd number of a set's elements falls on it, as 64-bit words."""
+    bits = np.bincount((shingles % np.uint64(BITMAP_BITS)).astype(np.int64), minlength=BITMAP_BITS)
+    return np.packbits((bits % 2).astype(np.uint8)).view(np.int64)
+
+
+def bitmaps_may_link(threshold_percent: int, start: int = 0) -> Column:
+    """Whether the parity bitmaps that begin at word ``start`` leave room for a link.
+
+    Two bitmaps can't differ in more bits than their sets do in elements, so no link is lost.
+    """
+    both = F.col("size_a") + F.col("size_b")
+    overlap_twice = both - differing_bits(BITMAP_BITS // 64, start)
+    return (100 + threshold_percent) * overlap_twice >= 2 * threshold_percent * both
 
 
 def _signed(whole: DataFrame, settings: LinkSettings) -> DataFrame:

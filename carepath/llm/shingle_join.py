@@ -26,14 +26,11 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carepath.llm.scratch import read_table
-from carepath.llm.set_links import differing_bits, linked_groups
+from carepath.llm.set_links import bitmaps_may_link, linked_groups, parity_bitmap
 from carepath.llm.words import mix
 
-BITMAP_BITS = 2048
-
 
 @dataclass(frozen=True)
 class Settings:
@@ -79,9 +76,7 @@ class Settings:
         return found
 
     def may_link(self) -> Column:
-        both, t = F.col("size_a") + F.col("size_b"), self.threshold_percent
-        overlap_twice = both - differing_bits(BITMAP_BITS // 64)
-        return (100 + t) * overlap_twice >= 2 * t * both
+        return bitmaps_may_link(self.threshold_percent)
 
     def signer(self):
         def sign(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -94,9 +89,7 @@ class Settings:
                 keys.append(mix(sums + mix(codes)))
                 if segments - len(first) > spare:
                     keys.append(mix(np.array([band], np.uint64)))
-            bits = np.bincount((shingles % np.uint64(BITMAP_BITS)).astype(np.int64), minlength=BITMAP_BITS)
-            bitmap = np.packbits((bits % 2).astype(np.uint8)).view(np.int64)
-            return (np.concatenate(keys).view(np.int64) if keys else np.empty(0, np.int64)), bitmap
+            return (np.concatenate(keys).view(np.int64) if keys else np.empty(0, np.int64)), parity_bitmap(shingles)
 
         return sign
 

@@ -60,6 +60,29 @@ def test_small_and_large_buckets_give_the_same_links(spark, monkeypatch, few):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == groups_by_all_pairs(texts, 4, 80)
 
 
+def test_many_copies_just_below_the_threshold_are_ruled_out_by_bitmaps(spark, monkeypatch):
+    draw = random.Random(8)
+    base = [f"w{k}" for k in range(150)]
+    texts = []
+    for copy in range(60):  # made up: any two copies are alike by about 0.72
+        words = list(base)
+        for k in range(3):
+            words[draw.randrange(50 * k + 4, 50 * k + 46)] = f"x{copy}-{k}"
+        texts.append((copy, " ".join(words)))
+    counted = {}
+
+    def count(frame, label, saved=set_links.saved):
+        table = saved(frame, label)
+        counted[label] = table.count()
+        return table
+
+    monkeypatch.setattr(set_links, "saved", count)
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string"))
+    expected = groups_by_all_pairs(dict(texts), 4, 80)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == expected
+    assert counted["members"] > 60 and counted["compared"] + counted["pairs"] < 120
+
+
 def test_repeated_id_counts_as_one_of_its_texts(spark):
     rows = [(1, "a b c d e f g h"), (1, "i j k l m n o p"), (2, "a b c d e f g h"), (3, "i j k l m n o p")]
     found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
