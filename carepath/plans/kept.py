@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Collection
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from carepath.operators.merge import KEYS, VALUE_COLUMNS, changed_cells, event_touches
 from carepath.sources.schemas import PROGRAMSTAGEINSTANCE
-from carepath.sources.tracker import PI, PSI, Tracker
+from carepath.sources.tracker import DE, PI, PSI, Tracker
 
 RUN_LOG = ("run string, number long, job string, started timestamp_ntz, logged boolean, "
            "marker string, batch string, tables array<string>, whole boolean")
@@ -72,13 +73,14 @@ class Run:
         row = (self.name, self.number, self.job, when, logged, marker, batch, self.tables, self.whole)
         (self.state.spark.createDataFrame([row], RUN_LOG).coalesce(1)
          .write.mode("append").parquet(f"{self.state.folder}/run_log"))
-        self.state.known_runs = None
+        self.state.known_runs = self.state.known_elements = None
 
 
 class KeptState:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder.rstrip("/")
         self.known_runs: list[Row] | None = None
+        self.known_elements: list[Row] | None = None
 
     def begin(self, job: str) -> Run:
         return Run(self, job)
@@ -125,6 +127,13 @@ class KeptState:
         return (newest.groupBy(*KEYS).agg(F.max_by(F.struct("job", "row"), "row.run").alias("newest"))
                 .select(*KEYS, "newest.job", *(F.col(f"newest.row.{c}").alias(c) for c in rest)))
 
+    def written_elements(self, without: str | None = None) -> set[int]:
+        """Elements of the kept cells, at most as many as are defined, and not those of the job ``without``."""
+        if self.known_elements is None:
+            rows = self.rows("cells")
+            self.known_elements = [] if rows is None else rows.select("job", DE).distinct().collect()
+        return {r[DE] for r in self.known_elements if r.job != without}
+
     def laid_over(self, values: DataFrame, kept: DataFrame | None) -> DataFrame:
         """Source cells with the kept ones in their place, and what the source holds now."""
         source = [F.lit(True).alias("source_known"), F.col("value").alias("source_value"),
@@ -144,15 +153,23 @@ class KeptState:
                         here.alias("source_known"), F.col("value").alias("source_value"),
                         F.col("lastupdated").alias("source_stamp")))
 
-    def over(self, source: Tracker, without: str | None = None, events: DataFrame | None = None) -> Tracker:
+    def over(self, source: Tracker, without: str | None = None, events: DataFrame | None = None,
+             elements: Collection[int] | None = None) -> Tracker:
         """The source's tables with the kept cells, stamps, log rows and markers.
 
-        ``events`` are the only ones in ``source``, if it was narrowed.
+        ``events`` are the only ones in ``source``, if it was narrowed.  With ``elements``,
+        the values are those of these elements only.
         """
         stored, values = source.programstageinstance, source.trackedentitydatavalue
         kept, stamps = self.cells(without, events), self.rows("stamps")
-        if kept is not None:
-            values = self.laid_over(values, kept).select(*VALUE_COLUMNS)
+        written = self.written_elements(without)
+        if elements is not None:
+            values, written = values.where(F.col(DE).isin(list(elements))), written & set(elements)
+        if written:
+            # Cells of elements that no job wrote need no comparison with kept ones.
+            ours = F.col(DE).isin(sorted(written))
+            merged = self.laid_over(values.where(ours), kept.where(ours)).select(*VALUE_COLUMNS)
+            values = values.where(~F.coalesce(ours, F.lit(False))).select(*VALUE_COLUMNS).unionByName(merged)
         if stamps is not None:
             raised = stamps.groupBy(PSI).agg(F.max("new_lastupdated").alias("raised"))
             stored = (stored.join(raised, PSI, "left").withColumn("lastupdated", F.greatest("lastupdated", "raised"))
@@ -217,7 +234,9 @@ def apply_changes(run: Run, source: Tracker, changes: DataFrame, keep_stamps: bo
     state, keys = run.state, changes.select(*KEYS)
     # Kept cells of other events are left out before they are grouped.
     kept, earlier = state.cells(events=changes), state.rows("cells")
-    named = source.trackedentitydatavalue.join(keys, KEYS, "left_semi").distinct()
+    # A change set names few elements, so most cells are left out as they are read.
+    elements = [r[DE] for r in changes.select(DE).distinct().collect()]
+    named = source.trackedentitydatavalue.where(F.col(DE).isin(elements)).join(keys, KEYS, "left_semi").distinct()
     stored = state.laid_over(named, None if kept is None else kept.join(keys, KEYS, "left_semi"))
     now = named.select(*KEYS, F.col("value").alias("source_value"), F.col("lastupdated").alias("source_stamp"),
                        F.lit(True).alias("known"))

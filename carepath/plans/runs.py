@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from carepath.functions.stamps import DEFAULT_MARK, ts_literal
 from carepath.operators.merge import action_counts
-from carepath.operators.rules import UPSERT
+from carepath.operators.rules import UPSERT, rules_needs
 from carepath.plans import mental_health as MH
 from carepath.plans.case_frame import program_enrollments
 from carepath.plans.context import JobContext, open_context
@@ -60,8 +60,11 @@ def recompute(run: Run, ctx: JobContext, program: Program, cases: DataFrame | No
         source, events = ctx.tracker, None
     else:
         source, events = narrowed(run, ctx.tracker, cases)
-    tracker = run.state.over(source, without=program.name, events=events)
+    read = [e for e in ctx.elements(rules_needs(program.rules).codes).values() if e is not None]
+    tracker = run.state.over(source, without=program.name, events=events, elements=read)
     changes = run.write("changes", evaluate(tracker, program, ctx.run_ts, scope=cases, scope_early=False))
+    # The changes name their cells, so these are looked up without picking out the cases' cells first.
+    source = source.with_tables(trackedentitydatavalue=ctx.tracker.trackedentitydatavalue)
     apply_changes(run, source, changes, replaces=events, everything=cases is None)
     return changes
 
@@ -274,8 +277,9 @@ def closure_summary(spark: SparkSession, root: str) -> DataFrame:
     state, ctx = open_job(spark, root, "closure_summary")
     refresh(state, ctx, MH.mental_health_program(ctx.ids), DEFAULT_MARK, log_always=True)
     elements = ctx.elements([code for _, code, _ in SUMMARY])
+    shown = [e for e in elements.values() if e is not None]
     closures = first_closures(ctx, ctx.tracker)
-    cells = state.over(ctx.tracker).values([e for e in elements.values() if e is not None])
+    cells = state.over(ctx.tracker, elements=shown).values()
     wide = (cells.join(closures.select(PSI), PSI, "left_semi").groupBy(PSI)
             .agg(*(F.max(F.when(F.col(DE) == elements[code], F.col("value"))).alias(name) for name, code, _ in SUMMARY)))
     return closures.join(wide, PSI, "left").select(

@@ -64,6 +64,22 @@ def test_merge_leaves_out_kept_cells_of_other_events(spark, tmp_path, monkeypatc
     assert {r[0] for r in state.cells().select(KEY[0]).collect()} == {event[0] for event in events}
 
 
+def test_only_cells_of_written_elements_are_compared_with_kept_ones(spark, tmp_path):
+    source = Tracker.load(spark, extract("sf0.001"))
+    state = KeptState(spark, str(tmp_path))
+    run = state.begin("job")
+    ours, other = (r[0] for r in source.values().select(KEY[1]).distinct().orderBy(KEY[1]).limit(2).collect())
+    apply_changes(run, source, _change(source.values([ours]), "new"))
+    run.finish()
+    whole = _texts(state.over(source))
+    for element in (ours, other):
+        part = state.over(source, elements=[element])
+        assert _texts(part) == {key: text for key, text in whole.items() if key[1] == element}
+        plan = part.trackedentitydatavalue._jdf.queryExecution().optimizedPlan().toString()
+        assert ("Join" in plan) == (element == ours)
+    assert {text for key, text in whole.items() if key[1] == ours} == {"new"}
+
+
 def test_few_cases_are_read_without_shuffling_whole_tables(spark, tmp_path):
     source = Tracker.load(spark, extract("sf0.001"))
     state = KeptState(spark, str(tmp_path))
